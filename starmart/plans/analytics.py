@@ -98,3 +98,10 @@ def product_description_conflicts(spark: SparkSession, folder: str) -> DataFrame
 def customer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids differing only in letter case."""
     return insights.customer_id_variants(sales_raw(spark, folder))
+
+
+def product_pair_affinity(spark: SparkSession, folder: str, min_customers: int = 3) -> DataFrame:
+    """Product pairs with common buyers, their counts and lift."""
+    from starmart.operators.affinity import product_pair_affinity as pairs
+
+    return pairs(orders(spark, folder), min_customers)
