@@ -285,3 +285,15 @@ def customer_id_variants(raw: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("_id")).alias("variants"),
         F.sum("_rows").cast("bigint").alias("rows"))
     return groups.where(F.size("variants") > 1)
+
+
+def order_value_percentiles(orders: DataFrame, group: str = "customer_segment") -> DataFrame:
+    """Count, mean and interpolated quartiles and 90th percentile of order net amounts per group."""
+    from starmart.operators.quantiles import quantile_columns
+
+    amounts = orders.where(F.col("net_amount").isNotNull())
+    stats = amounts.groupBy(group).agg(orders_count().alias("orders"),
+                                       F.avg("net_amount").alias("mean"))
+    q = quantile_columns(amounts, [group], "net_amount",
+                         {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9})
+    return stats.join(q, group).select(group, "orders", "mean", "p25", "p50", "p75", "p90")

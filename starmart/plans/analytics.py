@@ -105,3 +105,8 @@ def product_pair_affinity(spark: SparkSession, folder: str, min_customers: int =
     from starmart.operators.affinity import product_pair_affinity as pairs
 
     return pairs(orders(spark, folder), min_customers)
+
+
+def order_value_percentiles_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of order net amounts per customer segment."""
+    return insights.order_value_percentiles(orders(spark, folder))
