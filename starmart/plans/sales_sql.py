@@ -12,10 +12,10 @@ from starmart.contract import (
     WHOLE_FIELDS,
 )
 
-_WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
-_TS = r"'\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?'"
-_DEC = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
+WHITESPACE_SQL = _WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+NA_TOKENS_SQL = _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+TIMESTAMP_PATTERN_SQL = _TS = r"'\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?'"
+DECIMAL_PATTERN_SQL = _DEC = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
 
 
 def _norm(f: str) -> str:
@@ -50,11 +50,16 @@ def _rules() -> str:
     return "list_sort(list_filter([" + ",\n    ".join(rules) + "], lambda e: e IS NOT NULL))"
 
 
-CHECKED_SALES_CTE = f"""
+def checked_sales_cte(source: str = "sales_raw") -> str:
+    """The CTE chain over ``source``, a table or parenthesized query with the landing columns."""
+    return _CHECKED_TEMPLATE.replace("__SOURCE__", source)
+
+
+_CHECKED_TEMPLATE = f"""
 sales_n AS (
   SELECT src_pos, src_file, src_line, ingest_ts, order_id AS raw_order_id,
     {", ".join(_norm(f) for f in FIELDS)}
-  FROM sales_raw
+  FROM __SOURCE__
 ),
 firsts AS (SELECT min(src_pos) AS src_pos, count(*) AS copies FROM sales_n GROUP BY order_id),
 kept AS (SELECT s.*, f.copies FROM sales_n s JOIN firsts f USING (src_pos)),
@@ -73,6 +78,9 @@ orders AS (
 )"""
 
 
+CHECKED_SALES_CTE = checked_sales_cte()
+
+
 def with_checked_sales(select: str) -> str:
     """A full statement: the checked-sales CTE chain followed by ``select``."""
     return f"WITH {CHECKED_SALES_CTE}\n{select}"

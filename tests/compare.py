@@ -22,37 +22,50 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _canon(v, digits: int):
+def _canon(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.{digits}g}")
     if isinstance(v, bool):
         return v
-    if isinstance(v, int):
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, (int, decimal.Decimal)):
         return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_canon(x, digits) for x in v)
+        return tuple(_canon(x) for x in v)
     return v
 
 
-def canon_rows(rows, digits: int = 9) -> list[tuple]:
-    out = [tuple(_canon(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sort_key(row):
+    def k(x):
+        if x is None:
+            return (0, "")
+        if isinstance(x, float):
+            return (1, f"{x:.6g}")
+        return (2, str(x))
+    return tuple(k(x) for x in row)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def canon_rows(rows) -> list[tuple]:
+    return sorted((tuple(_canon(v) for v in r) for r in rows), key=_sort_key)
 
 
-def assert_same_rows(spark_df, duck_rows, digits: int = 9) -> None:
-    """Spark rows equal DuckDB rows as multisets, numbers to ``digits`` significant digits."""
-    got = canon_rows(spark_df.collect(), digits)
-    want = canon_rows(duck_rows, digits)
+def assert_same_rows(spark_df, duck_rows, rel: float = 1e-9) -> None:
+    """Spark rows equal DuckDB rows as multisets, numbers within a relative tolerance."""
+    got = canon_rows(spark_df.collect())
+    want = canon_rows(duck_rows)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"
+        assert _close(g, w, rel), f"\n got  {g}\n want {w}"
