@@ -28,9 +28,30 @@ def _n(f: str) -> str:
     return f"_n_{f}"
 
 
+def _once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, evaluated once per row.
+
+    The values pass through a one-row generator, which the optimizer neither inlines into later
+    expressions nor pushes filters below; without it every rule would re-expand the stripping
+    and parsing of the fields it reads, and the plan would grow with the number of rules.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def normalized(df: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add ``_n_<field>``: the stripped text, null when null, an NA token or blank."""
-    return df.select("*", *[normalize(F.col(f)).alias(_n(f)) for f in fields])
+    return _once(df, {_n(f): normalize(F.col(f)) for f in fields})
+
+
+def _t(f: str) -> str:
+    return f"_t_{f}"
+
+
+def typed(df: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add ``_n_<field>`` and ``_t_<field>``, the normalized text and the typed value."""
+    n = normalized(df, fields)
+    return _once(n, {_t(f): typed_value(f) for f in fields})
 
 
 def typed_value(f: str) -> Column:
@@ -46,11 +67,11 @@ def typed_value(f: str) -> Column:
 
 
 def _failed_conversion(f: str) -> Column:
-    return F.col(_n(f)).isNotNull() & typed_value(f).isNull()
+    return F.col(_n(f)).isNotNull() & F.col(_t(f)).isNull()
 
 
 def contract_errors(extra_rules: Sequence[tuple[str, Column]] = ()) -> Column:
-    """Sorted array of every broken rule code, over normalized ``_n_*`` columns.
+    """Sorted array of every broken rule code, over the ``_n_*`` and ``_t_*`` columns of ``typed``.
 
     Codes: ``missing:F``, ``type:F``, ``negative:F``, ``quantity_not_positive``,
     ``first_after_last`` and ``order_before_first``; the date-order rules apply only when both dates
@@ -64,9 +85,9 @@ def contract_errors(extra_rules: Sequence[tuple[str, Column]] = ()) -> Column:
         if f in DATE_FIELDS or f in WHOLE_FIELDS or f in MONEY_FIELDS:
             rules.append((f"type:{f}", _failed_conversion(f)))
     for f in NON_NEGATIVE_FIELDS:
-        rules.append((f"negative:{f}", F.coalesce(typed_value(f) < 0, F.lit(False))))
-    rules.append(("quantity_not_positive", F.coalesce(typed_value("quantity") <= 0, F.lit(False))))
-    first, last, order = (typed_value(f) for f in DATE_FIELDS)
+        rules.append((f"negative:{f}", F.coalesce(F.col(_t(f)) < 0, F.lit(False))))
+    rules.append(("quantity_not_positive", F.coalesce(F.col(_t("quantity")) <= 0, F.lit(False))))
+    first, last, order = (F.col(_t(f)) for f in DATE_FIELDS)
     rules.append(("first_after_last", F.coalesce(first > last, F.lit(False))))
     rules.append(("order_before_first", F.coalesce(order < first, F.lit(False))))
     rules.extend(extra_rules)
@@ -83,18 +104,18 @@ def failed_fields() -> Column:
 
 def coerce(kept: DataFrame, keep: Sequence[str] = ("src_pos",)) -> DataFrame:
     """Type the 25 contract fields of each row; ``failed`` lists present fields that did not convert."""
-    n = normalized(kept)
-    return n.select(*keep, *[typed_value(f).alias(f) for f in FIELDS],
+    t = typed(kept)
+    return t.select(*keep, *[F.col(_t(f)).alias(f) for f in FIELDS],
                     failed_fields().alias("failed"))
 
 
 def check(kept: DataFrame, keep: Sequence[str] = SOURCE_COLUMNS,
           extra_rules: Sequence[tuple[str, Column]] = ()) -> DataFrame:
     """Typed fields plus ``errors`` and the raw stripped ``order_id`` text for every row of ``kept``."""
-    n = normalized(kept)
-    return n.select(
+    t = typed(kept)
+    return t.select(
         *[c for c in keep if c in kept.columns],
-        *[typed_value(f).alias(f) for f in FIELDS],
+        *[F.col(_t(f)).alias(f) for f in FIELDS],
         contract_errors(extra_rules).alias("errors"),
     )
 
