@@ -27,18 +27,37 @@ def measure_value(c: str) -> Column:
 
 
 def measures_wide(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One double column per measure, named after it."""
-    return raw.select(*[measure_value(m).alias(m) for m in measures])
+    """One double column per measure, named after it, parsed once per row.
+
+    The parsed values leave through a one-row generator, so later statistics read them as columns
+    instead of re-expanding the stripping and parsing inside every aggregate.
+    """
+    row = F.struct(*[measure_value(m).alias(m) for m in measures])
+    return raw.select(F.inline(F.array(row)))
 
 
 def measures_long(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """``(column_name, value)`` for every present value of every measure."""
-    wide = measures_wide(raw, measures)
+    return _long(measures_wide(raw, measures), measures)
+
+
+def _long(wide: DataFrame, measures: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).alias("value"))
                       for m in measures])
     return wide.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
+def value_counts(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """``(column_name, value, weight)``: each distinct present value with its number of rows.
+
+    Repeated values (quantities, flags, list prices) collapse here, partially in every task, so the
+    per-value work of histograms and density curves scales with distinct values, and the shuffle
+    spreads that work over all tasks whatever the layout of the input files.
+    """
+    return measures_long(raw, measures).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("weight"))
+
+
 def _reshape(row_values: list[tuple[str, list[Column]]], names: list[str],
              stats: DataFrame) -> DataFrame:
     """Turn a one-row table of per-column statistics into one row per column."""
@@ -104,13 +123,14 @@ def profile_describe(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Data
                  F.when(F.col(f"_n{i}") >= 2, F.col(f"_s{i}")), F.col(f"_lo{i}"), F.col(f"_hi{i}")])
             for i, m in enumerate(measures)]
     base = _reshape(rows, ["count", "mean", "stddev", "min", "max"], stats)
-    quarts = _quartiles(raw, measures)
+    quarts = _quartiles(raw, measures, wide)
     out = base.join(quarts, "column_name", "left")
     return out.select("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
-def _quartiles(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
-    q = exact_quantiles(measures_long(raw, measures), ["column_name"], "value", [0.25, 0.5, 0.75])
+def _quartiles(raw: DataFrame, measures: Sequence[str], wide: DataFrame | None = None) -> DataFrame:
+    wide = wide if wide is not None else measures_wide(raw, measures)
+    q = exact_quantiles(_long(wide, measures), ["column_name"], "value", [0.25, 0.5, 0.75])
     return q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
           for n, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))])
@@ -124,10 +144,12 @@ def profile_outliers(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     fences = fences.select("column_name", "q1", "q3", (F.col("q1") - 1.5 * iqr).alias("low"),
                            (F.col("q3") + 1.5 * iqr).alias("high"))
     # One row per measure: a bounded side to broadcast.
-    long = measures_long(raw, measures).join(F.broadcast(fences), "column_name")
-    counts = long.groupBy("column_name").agg(
-        F.count_if(F.col("value") < F.col("low")).cast("bigint").alias("below"),
-        F.count_if(F.col("value") > F.col("high")).cast("bigint").alias("above"))
+    weighted = value_counts(raw, measures).join(F.broadcast(fences), "column_name")
+    counts = weighted.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value") < F.col("low"), F.col("weight")).otherwise(0)).cast("bigint")
+        .alias("below"),
+        F.sum(F.when(F.col("value") > F.col("high"), F.col("weight")).otherwise(0)).cast("bigint")
+        .alias("above"))
     return fences.join(counts, "column_name").select(
         "column_name", "q1", "q3", "low", "high", "below", "above")
 
@@ -165,14 +187,32 @@ def _value_stats(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     return _reshape(rows, ["n", "lo", "hi", "sd"], stats)
 
 
+def _bin_index(v: Column) -> Column:
+    """Index of the last edge ``lo + i * ((hi - lo) / k)`` at or below ``v``, within 0..k-1.
+
+    The quotient gives the index up to one step of rounding; comparing with the two edges around it
+    settles it exactly, as counting the edges at or below the value would.
+    """
+    step = (F.col("hi") - F.col("lo")) / F.col("k")
+    last = F.col("k") - 1
+    guess = F.least(F.greatest(F.floor((v - F.col("lo")) / step).cast("int"), F.lit(0)), last)
+    edge = F.col("lo") + guess * step
+    following = F.col("lo") + (guess + 1) * step
+    fixed = (F.when(v < edge, guess - 1)
+             .when((guess < last) & (v >= following), guess + 1)
+             .otherwise(guess))
+    return F.least(F.greatest(fixed, F.lit(0)), last)
+
+
 def profile_histogram(raw: DataFrame, measures: Sequence[str] = MEASURES,
                       bins: int | None = None) -> DataFrame:
     """Equal-width bins per measure, empty bins included; counts sum to the values present.
 
     The bin count follows NumPy's automatic rule: width = min(Sturges, max(Freedman-Diaconis,
     sqrt / 2)); ``bins`` fixes the count instead.  A bin holds ``[lower, upper)``, the last also its
-    upper edge; a constant measure has one bin ``[v - 0.5, v + 0.5]``.  A value's bin is the number
-    of edges at or below it, so values on an edge fall as NumPy puts them.
+    upper edge; a constant measure has one bin ``[v - 0.5, v + 0.5]``.  A value falls in the bin of
+    the last edge at or below it, so values on an edge fall as NumPy puts them.  Binning works on
+    distinct values with their row counts.
     """
     stats = _value_stats(raw, measures).where(F.col("n") > 0)
     quarts = _quartiles(raw, measures).select("column_name", "p25", "p75")
@@ -194,14 +234,10 @@ def profile_histogram(raw: DataFrame, measures: Sequence[str] = MEASURES,
         F.when(const, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
     )
     step = (F.col("hi") - F.col("lo")) / F.col("k")
-    s = s.withColumn("edges", F.transform(F.sequence(F.lit(0), F.col("k") - 1),
-                                          lambda i: F.col("lo") + i * step))
-    # One row per measure, each with its edge list: bounded by measures × bins.
-    long = measures_long(raw, measures).join(F.broadcast(s), "column_name")
-    binned = long.select("column_name", (F.size(F.filter("edges", lambda e: e <= F.col("value")))
-                                         - 1).alias("bin"))
-    binned = binned.select("column_name", F.greatest(F.col("bin"), F.lit(0)).alias("bin"))
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    # One row per measure: a bounded side to broadcast.
+    weighted = value_counts(raw, measures).join(F.broadcast(s), "column_name")
+    binned = weighted.select("column_name", "weight", _bin_index(F.col("value")).alias("bin"))
+    counts = binned.groupBy("column_name", "bin").agg(F.sum("weight").cast("bigint").alias("count"))
     all_bins = s.select("column_name", "lo", "hi", "k",
                         F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"))
     step2 = (F.col("hi") - F.col("lo")) / F.col("k")
@@ -219,9 +255,9 @@ def profile_density(raw: DataFrame, measures: Sequence[str] = MEASURES,
                     points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on ``points`` grid points per measure.
 
-    Each value meets every grid point inside the scan's pipeline, and the per-point sums aggregate
-    partially before the shuffle, so the work is values × points spread over all tasks and only
-    measures × points partial sums cross the network.
+    Each distinct value meets every grid point, weighted by its row count, and the per-point sums
+    aggregate partially before the shuffle, so the work is distinct values × points spread over all
+    tasks and only measures × points partial sums cross the network.
     """
     stats = _value_stats(raw, measures).where((F.col("n") >= 2) & (F.col("sd") > 0))
     h = F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
@@ -230,9 +266,10 @@ def profile_density(raw: DataFrame, measures: Sequence[str] = MEASURES,
     grid = grid.withColumn("xs", F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
                                              lambda j: F.col("lo") + j * step))
     # One row per measure: a bounded side to broadcast.
-    long = measures_long(raw, measures).join(F.broadcast(grid), "column_name")
-    spread = long.select("column_name", "value", "h", F.posexplode("xs").alias("point", "x"))
-    kernel = F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2)
+    weighted = value_counts(raw, measures).join(F.broadcast(grid), "column_name")
+    spread = weighted.select("column_name", "value", "weight", "h",
+                             F.posexplode("xs").alias("point", "x"))
+    kernel = F.col("weight") * F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2)
     summed = spread.groupBy("column_name", "point").agg(F.sum(kernel).alias("_k"))
     out = summed.join(F.broadcast(grid), "column_name")
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
