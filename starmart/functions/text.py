@@ -17,10 +17,13 @@ def _col(c: Column | str) -> Column:
 def strip(c: Column | str, chars: str = WHITESPACE) -> Column:
     """Remove leading and trailing Unicode whitespace; inner text and case stay.
 
-    ``btrim`` with an explicit character set is a plain scan, cheaper than a regular expression
-    and unlike ``trim`` it also removes tabs, line breaks and no-break spaces.
+    ``btrim`` with an explicit character set also removes tabs, line breaks and no-break spaces,
+    unlike ``trim``.  Most values have no outer whitespace, so the first and last characters are
+    looked up first and the trim runs only when one of them is whitespace.
     """
-    return F.btrim(_col(c), F.lit(chars))
+    c = _col(c)
+    edge = F.left(c, F.lit(1)).isin(list(chars)) | F.right(c, F.lit(1)).isin(list(chars))
+    return F.when(edge, F.btrim(c, F.lit(chars))).otherwise(c)
 
 
 def is_na_token(c: Column | str, tokens: Sequence[str] = NA_TOKENS) -> Column:

@@ -57,7 +57,9 @@ def product_pair_affinity(orders: DataFrame, min_customers: int = 3,
                           products_per_block: int = PRODUCTS_PER_BLOCK,
                           customers_per_shard: int = CUSTOMERS_PER_SHARD) -> DataFrame:
     """Pairs ``product_a < product_b`` with at least ``min_customers`` common buyers, and lift."""
-    bought = orders.select("customer_id", "product_id").distinct()
+    # Distinct (customer, product) pairs are written once: every later step and size check reads
+    # them instead of recomputing the orders.
+    bought = orders.select("customer_id", "product_id").distinct().checkpoint(eager=True)
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     numbered, n_products = number_rows(buyers, ["product_id"], "pidx", distinct=False)
     numbered = numbered.withColumn("pidx", F.col("pidx") - 1).checkpoint(eager=True)

@@ -24,11 +24,35 @@ def _same(cols: Sequence[str], left: str, right: str) -> Column:
     return cond
 
 
+# Largest key group, in rows, that a window partitioned by the key may sort in one task.
+WINDOW_MAX_GROUP_ROWS = 5_000_000
+
+
 def number_changes(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence[str],
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None,
+                   max_group_rows: int = WINDOW_MAX_GROUP_ROWS) -> DataFrame:
     """Add ``version``: 1 at each key's first row, plus one at every row whose ``attrs`` differ
-    (nulls equal) from the previous row of the same key in ``order``."""
+    (nulls equal) from the previous row of the same key in ``order``.
+
+    The input is written once; if its largest key group has at most ``max_group_rows`` rows, a
+    window partitioned by the key does the work, else the range-partitioned scan below.
+    """
     order, attrs = list(order), list(attrs)
+    base = df.checkpoint(eager=True)
+    biggest = base.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if biggest <= max_group_rows:
+        w = Window.partitionBy(key).orderBy(*order)
+        cur = F.struct(*[F.col(c) for c in attrs])
+        prev = F.lag(cur).over(w)
+        changed = (F.row_number().over(w) == 1) | ~prev.eqNullSafe(cur)
+        flagged = base.withColumn("_chg", changed.cast("int"))
+        running = F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        return flagged.withColumn("version", running.cast("int")).drop("_chg")
+    return _number_changes_ranged(base, key, order, attrs, partitions)
+
+
+def _number_changes_ranged(df: DataFrame, key: str, order: list[str], attrs: list[str],
+                           partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, key, *order)
