@@ -29,7 +29,9 @@ def dedup_keep_first(raw: DataFrame, key: str = "order_id", order: str = "src_po
     Validity plays no part: if the first copy of an order is bad, the order is later lost.
     """
     firsts = first_positions(raw, key, order).select(order, "copies")
-    return raw.join(firsts, order, "inner")
+    # Hash-partitioning the rows by position is the exchange a shuffle join on it needs anyway; it
+    # also spreads the per-row work after the join over all tasks when the other side is broadcast.
+    return raw.repartition(order).join(firsts, order, "inner")
 
 
 def duplicate_group_rows(raw: DataFrame, key: str = "order_id", order: str = "src_pos") -> DataFrame:

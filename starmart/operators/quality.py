@@ -28,15 +28,23 @@ def _n(f: str) -> str:
     return f"_n_{f}"
 
 
+# Columns produced per generator: keeps each generated method small enough for the JIT compiler.
+_ONCE_CHUNK = 6
+
+
 def _once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add ``columns``, evaluated once per row.
 
-    The values pass through a one-row generator, which the optimizer neither inlines into later
-    expressions nor pushes filters below; without it every rule would re-expand the stripping
-    and parsing of the fields it reads, and the plan would grow with the number of rules.
+    The values pass through one-row generators, which the optimizer neither inlines into later
+    expressions nor pushes filters below; without them every rule would re-expand the stripping
+    and parsing of the fields it reads.  A few columns per generator keep each generated method
+    small enough to be compiled to machine code.
     """
-    row = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select("*", F.inline(F.array(row)))
+    items = list(columns.items())
+    for start in range(0, len(items), _ONCE_CHUNK):
+        row = F.struct(*[c.alias(name) for name, c in items[start:start + _ONCE_CHUNK]])
+        df = df.select("*", F.inline(F.array(row)))
+    return df
 
 
 def normalized(df: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
