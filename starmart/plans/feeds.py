@@ -75,3 +75,13 @@ def unified_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return valid.select("source", "src_pos", "file_name", F.col("line").cast("int"), "order_id",
                         "customer_id", "order_date", "quantity", "unit_price", "discount_pct",
                         "region")
+
+
+def load_feed(spark: SparkSession, feed_lines: DataFrame, target_root: str) -> dict[str, int]:
+    """Write parsed feed records, malformed lines (file and line) and per-file drift as one version."""
+    from starmart.plans.warehouse import VersionedTables
+
+    result = feed.ingest_feed_lines(feed_lines)
+    tables = {"feed_records": result.records, "feed_malformed": result.malformed,
+              "feed_drift": result.drift}
+    return VersionedTables(spark, target_root).publish(tables, list(tables))

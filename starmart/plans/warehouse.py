@@ -201,3 +201,27 @@ def jdbc_load(tables: dict[str, DataFrame], url: str, properties: dict[str, str]
         df.write.mode("overwrite").options(**opts).jdbc(url, name)
         written[name] = int(obs.get["rows"])
     return written
+
+
+def register_tables(spark: SparkSession, tables: VersionedTables, database: str,
+                    names: Sequence[str] = STAR_TABLES) -> list[str]:
+    """Create catalog tables for ``names`` over the current committed version, or repoint them.
+
+    A table that does not exist yet is created as an external Parquet table; one that exists is
+    moved to the new version's location, so catalog readers switch tables by metadata only.
+    """
+    version = tables.current()
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {tables.root}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    created = []
+    for name in names:
+        full = f"`{database}`.`{name}`"
+        location = tables.table_path(name, version)
+        if spark.catalog.tableExists(name, database):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {full}")
+        else:
+            spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+        created.append(f"{database}.{name}")
+    return created

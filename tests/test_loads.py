@@ -83,3 +83,29 @@ def test_incremental_load_commits_and_reruns_clean(spark, sf001, tmp_path):
     again = load_pending(spark, raw, ledger, str(tmp_path / "fact"))
     assert again.count() == first.count() and again.exceptAll(first).count() == 0
     assert first.groupBy("order_id").count().where("count > 1").count() == 0
+
+
+def test_catalog_tables_follow_the_current_version(spark, sf001, tmp_path):
+    from starmart.plans.warehouse import register_tables
+
+    root = str(tmp_path / "wh")
+    raw = sales_raw(spark, sf001)
+    loads.refresh_star(spark, raw, root)
+    target = VersionedTables(spark, f"{root}/star")
+    register_tables(spark, target, "starmart_test")
+    first = spark.table("starmart_test.fact_sales").count()
+    loads.refresh_star(spark, raw.where(F.col("src_file") != raw.first()["src_file"]), root)
+    register_tables(spark, target, "starmart_test")
+    assert spark.table("starmart_test.fact_sales").count() == target.read("fact_sales").count() < first
+
+
+def test_feed_and_late_row_writers(spark, sf001, tmp_path):
+    from starmart.plans.arrivals import late_rows_quarantine, quarantine_late_rows
+    from starmart.plans.feeds import csv_feed_ingest, load_feed
+
+    written = load_feed(spark, spark.read.parquet(f"{sf001}/feed_lines.parquet"), str(tmp_path / "feed"))
+    assert written["feed_records"] == csv_feed_ingest(spark, sf001).count()
+    n = quarantine_late_rows(spark, sales_raw(spark, sf001), str(tmp_path / "late"))
+    assert n == late_rows_quarantine(spark, sf001).count()
+    stored = VersionedTables(spark, str(tmp_path / "late")).read("late_rows")
+    assert set(FIELDS) <= set(stored.columns)
