@@ -57,10 +57,8 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame
     the network and the count is exact; the number of keys bounds the result, not the row count.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    # A one-row table: broadcasting it is always safe.
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return (counts.where(F.col("_n") >= total * F.lit(min_share))
             .select(key, F.col("_n").cast("bigint").alias("orders_est")))
 
 
@@ -69,8 +67,8 @@ def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None,
     """Estimated distinct non-null values of every column, compared as text.
 
     One pass builds an HLL sketch per column.  Columns whose estimate is under ``exact_below`` are
-    then counted exactly in a second pass over only those columns; their distinct values are few,
-    so that aggregation stays small.
+    then counted exactly in a second pass that collects the set of their values; those sets are
+    small by construction, so the aggregation buffers stay small.
     """
     columns = list(columns or df.columns)
     texts = [F.col(f"`{c}`").cast("string") for c in columns]
@@ -79,7 +77,8 @@ def approx_distinct_values(df: DataFrame, columns: Sequence[str] | None = None,
     small = [i for i in range(len(columns)) if est[f"_e{i}"] < exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(texts[i]).alias(f"_x{i}") for i in small]).first()
+        # Sets of at most about ``exact_below`` values each, merged partially in every task.
+        row = df.agg(*[F.size(F.collect_set(texts[i])).alias(f"_x{i}") for i in small]).first()
         exact = {i: row[f"_x{i}"] for i in small}
     rows = [(c, int(exact.get(i, est[f"_e{i}"]))) for i, c in enumerate(columns)]
     return df.sparkSession.createDataFrame(rows, "column_name string, distinct_est bigint")

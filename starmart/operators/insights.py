@@ -66,8 +66,9 @@ def discount_impact(orders: DataFrame) -> DataFrame:
     )
 
 
-def _latest_order_day(orders: DataFrame) -> DataFrame:
-    return orders.agg(F.max("date_id").alias("_latest"))
+def _latest_order_day(orders: DataFrame) -> Column:
+    """The latest order day over all orders, as a scalar subquery evaluated once."""
+    return orders.agg(F.max("date_id")).scalar()
 
 
 def customer_rfm(orders: DataFrame) -> DataFrame:
@@ -76,11 +77,9 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
         F.min("date_id").alias("first_order"), F.max("date_id").alias("last_order"),
         orders_count().alias("frequency"), revenue_sum().alias("monetary"),
     )
-    # A one-row table: broadcasting it is always safe.
-    per = per.crossJoin(F.broadcast(_latest_order_day(orders)))
     return per.select(
         "customer_id", "first_order", "last_order",
-        F.datediff("_latest", "last_order").alias("recency_days"),
+        F.datediff(_latest_order_day(orders), "last_order").alias("recency_days"),
         "frequency", "monetary", (F.col("monetary") / F.col("frequency")).alias("avg_order_value"),
     )
 
@@ -147,10 +146,10 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     active = offsets.groupBy("cohort_month", "offset").agg(
         F.count(F.lit(1)).cast("bigint").alias("active"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
-    last = activity.agg(F.max("month").alias("_last"))
-    grid = sizes.crossJoin(F.broadcast(last)).select(
+    last = activity.agg(F.max("month")).scalar()
+    grid = sizes.select(
         "cohort_month", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort_month").cast("int")))
+        F.explode(F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int")))
         .alias("offset"),
     )
     out = grid.join(active, ["cohort_month", "offset"], "left")

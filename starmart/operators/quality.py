@@ -161,10 +161,8 @@ def reject_reason_counts(checked: DataFrame) -> DataFrame:
     per_code = (checked.where(F.size("errors") > 0)
                 .select(F.explode("errors").alias("error"))
                 .groupBy("error").agg(F.count(F.lit(1)).alias("rows")))
-    kept = checked.agg(F.count(F.lit(1)).alias("_kept"))
-    return per_code.crossJoin(F.broadcast(kept)).select(
-        "error", "rows", (F.col("rows") / F.col("_kept")).alias("share")
-    )
+    kept = checked.agg(F.count(F.lit(1))).scalar()
+    return per_code.select("error", "rows", (F.col("rows") / kept).alias("share"))
 
 
 def reject_sample(checked: DataFrame, n: int = 20, seed: int = 17) -> DataFrame:
