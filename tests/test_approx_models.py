@@ -64,12 +64,12 @@ def test_kmeans_is_converged(spark, sf01):
     x = feats.loc[seg.customer_id, ["f_frequency", "f_monetary", "f_recency"]].to_numpy()
     centers = seg.groupby("cluster")[["c_frequency", "c_monetary", "c_recency"]].first().sort_index()
     assert list(centers.index) == [0, 1, 2, 3, 4]
-    means = pd_means = (seg.assign(a=x[:, 0], b=x[:, 1], c=x[:, 2]).groupby("cluster")[["a", "b", "c"]]
-                        .mean().sort_index())
-    assert np.allclose(pd_means.to_numpy(), centers.to_numpy())
+    means = (seg.assign(a=x[:, 0], b=x[:, 1], c=x[:, 2]).groupby("cluster")[["a", "b", "c"]]
+             .mean().sort_index())
+    assert len(means) == 5
+    assert np.allclose(means.to_numpy(), centers.to_numpy())
     d = ((x[:, None, :] - centers.to_numpy()[None, :, :]) ** 2).sum(axis=2)
     assert (np.argmin(d, axis=1) == seg.cluster.to_numpy()).all()
-    assert len(means) == 5
 
 
 def test_churn_model_quality_and_determinism(spark, sf01, tmp_path):
