@@ -7,13 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, token_counts, token_files
+from starmart.llm import bpe, near_duplicates, token_counts, token_files
 from starmart.llm.texts import documents
 from starmart.llm.word_ids import tokenizer_path
 from starmart.session import shared_dir
 
 # Documents with more tokens than this are flagged.
 TOKEN_LIMIT = 512
+# Near copies: words per shingle, and bits in which fingerprints may differ.
+SHINGLE_WORDS, MAX_BITS = 4, 4
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -40,3 +42,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
                                        tokenizer_path("byte_bpe_50k.json"),
                                        _new_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the component of near copies it belongs to."""
+    return near_duplicates.duplicate_components(documents(spark, folder), SHINGLE_WORDS, MAX_BITS)
