@@ -20,13 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.bits import bit_votes
 from starmart.llm.buckets import bucket_lists
 from starmart.llm.components import connected_components
 from starmart.llm.texts import id_and_text, slices, staged
 
 BITS = 64
 SEED = 42
-# Shingles whose bits are unpacked at once.
+# Shingles counted at once.
 BLOCK = 1 << 16
 
 
@@ -45,12 +46,11 @@ def fingerprint(text: bytes, shingle: int) -> int:
     ends = (ends - 1)[min(shingle, len(words)) - 1:].tolist()
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, ends)], np.uint64)
-    votes = np.zeros(BITS, np.int64)
+    votes = np.zeros(BITS)
     for i in range(0, len(hashes), BLOCK):
         block = hashes[i:i + BLOCK]
-        bits = np.unpackbits(block.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        votes += np.ones(len(block), np.float32).dot(bits.astype(np.float32)).astype(np.int64)
-    return int(np.packbits(2 * votes > len(hashes), bitorder="little").view(np.uint64)[0])
+        votes += bit_votes(block[:, None], None)
+    return int(np.packbits(votes > 0, bitorder="little").view(np.uint64)[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, near_duplicates, token_counts, token_files
+from starmart.llm import bpe, fingerprints, near_duplicates, token_counts, token_files
 from starmart.llm.texts import documents
 from starmart.llm.word_ids import tokenizer_path
 from starmart.session import shared_dir
@@ -16,6 +16,8 @@ from starmart.session import shared_dir
 TOKEN_LIMIT = 512
 # Near copies: words per shingle, and bits in which fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 4, 4
+# Fingerprint search: differing bits allowed, and which documents are searched for.
+SEARCH_BITS, SEARCH_EVERY = 3, 50
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -47,3 +49,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the component of near copies it belongs to."""
     return near_duplicates.duplicate_components(documents(spark, folder), SHINGLE_WORDS, MAX_BITS)
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every text, compare it with an edited text and the next document, and count the
+    near fingerprints of every 50th document."""
+    return fingerprints.fingerprint_report(documents(spark, folder), SEARCH_BITS, SEARCH_EVERY)
