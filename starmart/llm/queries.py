@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, fingerprints, near_duplicates, token_counts, token_files
+from starmart.llm import bpe, fingerprints, near_duplicates, resharding, token_counts, token_files
 from starmart.llm.texts import documents
 from starmart.llm.word_ids import tokenizer_path
 from starmart.session import shared_dir
@@ -18,6 +18,7 @@ TOKEN_LIMIT = 512
 SHINGLE_WORDS, MAX_BITS = 4, 4
 # Fingerprint search: differing bits allowed, and which documents are searched for.
 SEARCH_BITS, SEARCH_EVERY = 3, 50
+SHARDS = 8
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -55,3 +56,12 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every text, compare it with an edited text and the next document, and count the
     near fingerprints of every 50th document."""
     return fingerprints.fingerprint_report(documents(spark, folder), SEARCH_BITS, SEARCH_EVERY)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into shards of equal bytes, moving as few as possible from the shard that
+    their source shares."""
+    rows = resharding.balanced_by_bytes(documents(spark, folder), _new_folder(spark, "shards"),
+                                        SHARDS, home="source")
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                       "slot", F.lit(None).cast("int").alias("grown_shard"))
