@@ -7,10 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, fingerprints, near_duplicates, resharding, token_counts, token_files
+from starmart.llm import (
+    bpe, decontamination, fingerprints, near_duplicates, quality, resharding, secrets, token_counts,
+    token_files,
+)
 from starmart.llm.texts import documents
 from starmart.llm.word_ids import tokenizer_path
 from starmart.session import shared_dir
+from starmart.sources.tables import read_table
 
 # Documents with more tokens than this are flagged.
 TOKEN_LIMIT = 512
@@ -19,6 +23,8 @@ SHINGLE_WORDS, MAX_BITS = 4, 4
 # Fingerprint search: differing bits allowed, and which documents are searched for.
 SEARCH_BITS, SEARCH_EVERY = 3, 50
 SHARDS = 8
+# Edits that a leaked benchmark item may have, per character.
+EDIT_SHARE = 0.08
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -65,3 +71,32 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
                                         SHARDS, home="source")
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                        "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, if need be with some edits, and where."""
+    return decontamination.benchmark_matches(documents(spark, folder),
+                                             read_table(spark, folder, "benchmark"), EDIT_SHARE)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by the votes of its nearest labelled neighbours."""
+    return quality.quality_scores(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every text: counts and digest of the fixed patterns' matches, and all spans."""
+    found = secrets.secret_spans(documents(spark, folder))
+    learned = secrets.LEARNED
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != learned)
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(joined(fixed), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
