@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    bpe, decontamination, fingerprints, near_duplicates, quality, resharding, secrets, token_counts,
-    token_files,
+    bpe, decontamination, fingerprints, language_model, near_duplicates, quality, resharding, secrets,
+    token_counts, token_files,
 )
 from starmart.llm.texts import documents
 from starmart.llm.word_ids import tokenizer_path
@@ -100,3 +100,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(joined(fixed), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-count and attention-model scores of every text, learned from four fifths of them."""
+    return language_model.document_scores(documents(spark, folder),
+                                          tokenizer_path("word_bpe_49k.json"), end_id=2)

@@ -163,7 +163,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, "doc_id long, width int, ids binary")
 
 
-def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def id_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a batch of ``token_ids`` in a row, and where each document's begin and end."""
     raw = batch.column("ids").to_pylist()
     widths = batch.column("width").to_pylist()
@@ -178,7 +178,7 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            counts = np.bincount(_runs(batch)[0], minlength=len(total))
+            counts = np.bincount(id_runs(batch)[0], minlength=len(total))
             counts[:len(total)] += total
             total = counts
         seen = np.flatnonzero(total)
@@ -209,7 +209,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
         for batch in batches:
             for i in range(0, batch.num_rows, 2_000):
                 part = batch.slice(i, 2_000)
-                ids, starts = _runs(part)
+                ids, starts = id_runs(part)
                 packed, strides = coder.encode(ids, starts)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(np.diff(starts)),
