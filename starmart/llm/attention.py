@@ -13,13 +13,13 @@ import numpy as np
 
 from starmart.llm.texts import ranges
 
-CLASSES = 80
-WIDTH = 8
+CLASSES = 224
+WIDTH = 12
 # Tokens per context window, and how many of them only serve as context after the first window.
 WINDOW, OVERLAP = 32, 4
-STEPS, BATCH, RATE = 800, 96, 0.01
+STEPS, BATCH, RATE = 1000, 96, 0.01
 # Preceding ids by which ids are told apart, and windows scored at once.
-PROFILE = 256
+PROFILE = 512
 SCORED = 512
 # Scores are kept within this, so that their exponentials fit single precision.
 LIMIT = 40

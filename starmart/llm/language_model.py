@@ -25,7 +25,7 @@ from starmart.llm.token_files import id_counts, id_runs, token_ids
 # Words whose counts every executor holds, 16 bytes each.
 SHARED_WORDS = 1_000_000
 # Training documents, chosen by a hash, from which the network learns.
-SAMPLED_TEXTS = 1_500
+SAMPLED_TEXTS = 2_500
 # Texts of one scoring step.
 SCORED_TEXTS = 500
 
