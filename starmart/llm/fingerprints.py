@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 
 from starmart.llm.bits import bit_votes
 from starmart.llm.buckets import bucket_lists
-from starmart.llm.texts import id_and_text, slices, staged, words_of
+from starmart.llm.texts import LOWEST_ID, id_and_text, range_bounds, slices, staged, words_of
 
 BITS = 128
 # Documents per partition while neighbours in id order are compared.
 DOCS_PER_PARTITION = 10_000
 # Terms whose votes are summed at once.
 BLOCK = 1 << 16
-LOWEST_ID = -(1 << 63)
 
 
 def _mixed(values: np.ndarray, factor: int) -> np.ndarray:
@@ -124,9 +123,8 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
     count = ids.count()
     parts = max(1, math.ceil(count / DOCS_PER_PARTITION),
                 min(count, docs.sparkSession.sparkContext.defaultParallelism))
-    bounds = sorted(set(ids.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts))
-                    if parts > 1 else [], reverse=True)
-    # Documents from one bound down to the next are one part; the bounds number as the parts.
+    bounds = range_bounds(ids, "at", parts)
+    # A part holds the documents from one bound to the next, the highest ids first.
     part = F.size(F.filter(F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<double>"),
                            lambda bound: F.col("at") < bound))
     firsts = {r.part: r.first for r in ids.select(part.alias("part"), "at").groupBy("part")

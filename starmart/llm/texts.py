@@ -16,6 +16,8 @@ from starmart.sources.tables import read_table
 
 # Text held in work arrays at once; a longer single text forms a slice of its own.
 SLICE_BYTES = 8_000_000
+# Stands for a null id where ids are put in order.
+LOWEST_ID = -(1 << 63)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +38,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def range_bounds(rows: DataFrame, column: str, parts: int) -> list[float]:
+    """At most ``parts - 1`` ascending values that cut the long ``column`` into like numbers of rows.
+
+    Unlike ``repartitionByRange`` this reads that column alone, not all that the rows were made from.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    return sorted(set(rows.approxQuantile(column, shares, 0.1 / parts))) if shares else []
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """UTF-8 bytes of each text; a null counts as empty."""
     return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)

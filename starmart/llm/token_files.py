@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import id_and_text, slices, staged
+from starmart.llm.texts import LOWEST_ID, id_and_text, range_bounds, slices, staged
 from starmart.llm.word_ids import WordCache, library_words, shipped
 
 # Longest code, and so the size of the decoding table as a power of two.
@@ -27,7 +27,7 @@ MAX_BITS = 18
 # Tokens between two stored bit offsets.
 STRIDE = 64
 # Encoded documents per output partition.
-DOCS_PER_FILE = 50_000
+DOCS_PER_FILE = 10_000
 
 FILE_COLUMNS = "place long, doc_id long, n_tokens long, code binary, strides binary"
 
@@ -216,9 +216,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
                     pa.array(packed, pa.binary()), pa.array(strides, pa.binary()),
                 ], ["doc_id", "n_tokens", "code", "strides"])
 
+    # Null ids sort before all others.
+    at = F.coalesce("doc_id", F.lit(LOWEST_ID))
     files = max(1, round(tokens.count() / DOCS_PER_FILE), spark.sparkContext.defaultParallelism)
+    bounds = range_bounds(tokens.select(at.alias("at")), "at", files)
+    file = F.lit(0)
+    if bounds:
+        file = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: at > bound))
     (tokens.mapInArrow(run, "doc_id long, n_tokens long, code binary, strides binary")
-     .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+     .repartitionById(len(bounds) + 1, file).sortWithinPartitions("doc_id")
      .select(F.monotonically_increasing_id().alias("place"), "*")
      .write.option("compression", "none").parquet(f"{path}/documents"))
 
