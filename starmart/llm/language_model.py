@@ -149,7 +149,8 @@ def attention_scores(texts: DataFrame, trains: str, tokenizer: str, end_id: int)
                     [part.column("doc_id"), pa.array(model.value.score(*id_runs(part)))],
                     ["key", "score"])
 
-    return training.union(others).mapInArrow(run, "key long, score double")
+    # Stored, as a join may read its smaller side more than once.
+    return staged(training.union(others).mapInArrow(run, "key long, score double"), "model-scores")
 
 
 def document_scores(docs: DataFrame, tokenizer: str, end_id: int, parts: int = 5, part: int = 1
