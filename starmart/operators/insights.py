@@ -10,11 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+
+def _exact(c: str) -> Column:
+    # Sums of doubles depend on the order of rows; sums of decimals don't, so equal totals tie and
+    # amounts that cancel out leave 0.
+    return F.sum(F.col(c).try_cast("decimal(24,4)"))
 
 
 def revenue_sum(c: str = "net_amount") -> Column:
-    """Sum that skips nulls and is 0 when every value is null."""
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    """Exact sum that skips nulls and is 0 when every value is null."""
+    return F.coalesce(_exact(c).cast("double"), F.lit(0.0))
+
+
+def total_over(c: str, window: WindowSpec) -> Column:
+    """Exact total of ``c`` over a window."""
+    return _exact(c).over(window).cast("double")
 
 
 def orders_count() -> Column:
@@ -40,7 +52,7 @@ def region_rep_performance(orders: DataFrame) -> DataFrame:
     per = orders.groupBy("sales_rep", "region").agg(orders_count().alias("orders"),
                                                     revenue_sum().alias("net_revenue"))
     rep = Window.partitionBy("sales_rep")
-    total = F.sum("net_revenue").over(rep)
+    total = total_over("net_revenue", rep)
     return per.select(
         "sales_rep", "region", "orders", "net_revenue",
         F.when(total != 0, F.col("net_revenue") / total).alias("share"),
@@ -163,7 +175,7 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
     """Monthly orders and net revenue per customer type, with the share of the month's revenue."""
     per = orders.groupBy(month_start(F.col("date_id")).alias("month"), "customer_type").agg(
         orders_count().alias("orders"), revenue_sum().alias("net_revenue"))
-    total = F.sum("net_revenue").over(Window.partitionBy("month"))
+    total = total_over("net_revenue", Window.partitionBy("month"))
     return per.select("month", "customer_type", "orders", "net_revenue",
                       F.when(total != 0, F.col("net_revenue") / total).alias("share"))
 

@@ -171,7 +171,8 @@ def profile_correlation(raw: DataFrame, measures: Sequence[str] = MEASURES) -> D
         r = F.when((F.col(f"_n{k}") >= 2) & (denom > 0), F.col(f"_c{k}") / denom)
         structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                                 F.col(f"_n{k}").cast("bigint").alias("n"),
-                                F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")))
+                                F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+                                .alias("r")))
     return stats.select(F.inline(F.array(*structs)))
 
 

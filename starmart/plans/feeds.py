@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from starmart.functions.text import normalize, strip
 from starmart.operators import quality
 from starmart.operators.dedup import first_positions
 from starmart.plans.inputs import sales_raw
+from starmart.plans.warehouse import VersionedTables, default_root
 from starmart.sources import feed
 from starmart.sources.tables import read_table
 
@@ -19,8 +22,13 @@ def _feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed feed lines bound by header name into the 25 contract fields as text."""
-    return feed.ingest_feed_lines(_feed_lines(spark, folder)).records
+    """Well-formed feed lines bound by header name into the 25 contract fields as text.
+
+    They are returned from a new set of tables that also holds malformed lines and schema drift.
+    """
+    root = default_root(spark, f"feed/{uuid.uuid4().hex}")
+    load_feed(spark, _feed_lines(spark, folder), root)
+    return VersionedTables(spark, root).read("feed_records")
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +87,6 @@ def unified_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_feed(spark: SparkSession, feed_lines: DataFrame, target_root: str) -> dict[str, int]:
     """Write parsed feed records, malformed lines (file and line) and per-file drift as one version."""
-    from starmart.plans.warehouse import VersionedTables
-
     result = feed.ingest_feed_lines(feed_lines)
     tables = {"feed_records": result.records, "feed_malformed": result.malformed,
               "feed_drift": result.drift}

@@ -35,10 +35,9 @@ class LoadLedger:
         self.earlier = earlier
 
     def _own(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except Exception:
-            return None
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path) if files.exists(path) else None
 
     def read(self) -> DataFrame:
         """One row per attempt: its final row when it finished, else its ``running`` row."""
@@ -78,24 +77,27 @@ def load_pending(spark: SparkSession, raw: DataFrame, ledger: LoadLedger, fact_r
     fact = VersionedTables(spark, fact_root)
     pending = [r["src_file"] for r in
                arrivals.pending_files(raw, ledger.read()).select("src_file").collect()]
+    src_file = raw.select("src_pos", "src_file")
+    if fact.current() is None:
+        done = raw.join(arrivals.committed_files(ledger.read()), "src_file", "left_semi")
+        target = with_amounts(quality.clean_sales(done)).join(src_file, "src_pos").withColumn(
+            "origin", F.lit("target")).select(*FACT_COLUMNS)
+        if not pending:
+            fact.publish({"fact_orders": target}, ["fact_orders"])
+    else:
+        target = fact.read("fact_orders")
     if not pending:
         return fact.read("fact_orders")
+    started = dt.datetime.now()
     ids = ledger.start(pending)
     try:
-        src_file = raw.select("src_pos", "src_file")
-        if fact.current() is None:
-            done = raw.join(arrivals.committed_files(ledger.read()), "src_file", "left_semi")
-            target = with_amounts(quality.clean_sales(done)).join(src_file, "src_pos").withColumn(
-                "origin", F.lit("target")).select(*FACT_COLUMNS)
-        else:
-            target = fact.read("fact_orders")
         new_rows = raw.where(F.col("src_file").isin(pending))
         source = with_amounts(quality.clean_sales(new_rows)).join(src_file, "src_pos").withColumn(
             "origin", F.lit("source")).select(*FACT_COLUMNS)
         fresh = source.join(target.select("order_id"), "order_id", "left_anti")
         fact.publish({"fact_orders": target.unionByName(fresh)}, ["fact_orders"])
     except Exception:
-        ledger.finish(ids, pending, "failed")
+        ledger.finish(ids, pending, "failed", started)
         raise
-    ledger.finish(ids, pending, "committed")
+    ledger.finish(ids, pending, "committed", started)
     return fact.read("fact_orders")

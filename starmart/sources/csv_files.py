@@ -9,6 +9,7 @@ lack.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ class MissingColumnsError(ValueError):
     """A source lacks contract columns."""
 
 
+def _files_by_header(spark: SparkSession, paths: str | list[str]) -> list[list[str]]:
+    """Files that share a header line, as the CSV reader takes one file's header for all it reads."""
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_block_start").alias("block")).where("block = 0")
+    headers = lines.groupBy("path").agg(F.min_by("value", "row").alias("header"))
+    return [r.files for r in headers.groupBy("header").agg(
+        F.sort_array(F.collect_list("path")).alias("files")).orderBy("header").collect()]
+
+
 def read_sales_csv(spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str] = FIELDS,
                    multiline: bool = False) -> DataFrame:
     """Read CSV drop files with a header into ``src_pos``, ``src_file`` and the contract fields as text.
@@ -31,17 +42,23 @@ def read_sales_csv(spark: SparkSession, paths: str | Sequence[str], fields: Sequ
     """
     reader = (spark.read.option("header", True).option("inferSchema", False)
               .option("escape", '"').option("multiLine", multiline).option("mode", "PERMISSIVE"))
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    missing = [f for f in fields if f not in df.columns]
-    if missing:
-        raise MissingColumnsError(f"missing contract columns: {', '.join(missing)}")
-    scanned = df.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("_metadata.file_name").alias("src_file"),
-        *[F.col(f"`{f}`").alias(f) for f in fields],
-    )
+
+    def scan(files: str | list[str]) -> DataFrame:
+        df = reader.csv(files)
+        missing = [f for f in fields if f not in df.columns]
+        if missing:
+            raise MissingColumnsError(f"missing contract columns: {', '.join(missing)}")
+        return df.select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("_metadata.file_name").alias("src_file"),
+            *[F.col(f"`{f}`").alias(f) for f in fields],
+        )
+
+    given = paths if isinstance(paths, str) else list(paths)
+    groups = _files_by_header(spark, given)
+    scanned = reduce(DataFrame.union, map(scan, groups or [given]))
     # Within one split the row id follows file order.  Splits are ranked by (path, offset) in a
     # table with one row per split, so no pass sorts the records themselves.
     splits = (scanned.groupBy("_path", "_block").agg(F.min("_row").alias("_first"))

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from starmart.contract import FIELDS, NA_TOKENS
 from starmart.operators.joins import join_small
 
-# A comma that is followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma, then a field that is quoted from end to end, or else everything up to the next comma.  A
+# quote inside an unquoted field, as in 5" cable, is an ordinary character.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 
 def split_csv_line(line: Column) -> Column:
     """Array of the fields of one CSV line: quoted fields lose their quotes, ``""`` becomes ``"``."""
     cleaned = F.regexp_replace(line, "\r$", "")
-    parts = F.split(cleaned, _FIELD_SEPARATOR, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), cleaned), F.lit(_FIELD), F.lit(1))
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
@@ -55,7 +55,7 @@ def parse_feed_lines(feed_lines: DataFrame, fields: Sequence[str] = FIELDS,
     """Every data line with its header and split fields, plus a ``well_formed`` flag."""
     headers = _headers(feed_lines)
     data = feed_lines.where(F.col("line_no") > 0).select(
-        "file_name", "line_no", split_csv_line(F.col("line")).alias("values")
+        "file_name", "line_no", "line", split_csv_line(F.col("line")).alias("values")
     )
     joined = join_small(data, headers, ["file_name"], "inner")
     return joined.withColumn("well_formed", F.size("values") == F.size("header"))
@@ -108,7 +108,7 @@ def ingest_feed_lines(feed_lines: DataFrame, fields: Sequence[str] = FIELDS,
     """Read partner feed lines into contract records, with malformed lines and drift reported."""
     parsed = parse_feed_lines(feed_lines, fields, na_tokens)
     malformed = parsed.where(~F.col("well_formed")).select(
-        "file_name", "line_no", F.size("values").alias("fields"), F.size("header").alias("expected")
+        "file_name", "line_no", "line", F.size("values").alias("fields"), F.size("header").alias("expected")
     )
     return FeedIngest(feed_records(parsed, fields, na_tokens), malformed,
                       feed_schema_drift(feed_lines, fields))

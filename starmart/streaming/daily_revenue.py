@@ -2,27 +2,22 @@
 
 Input is the stream of valid orders with their ``ingest_ts``.  An order is on time when it lands
 before its order day's midnight plus four days (the day closes three days after it ends); later
-orders are late.  On-time orders are summed per (day, channel) in keyed state and emitted once, when
-the watermark on ``ingest_ts`` passes the day's close; late orders go to a side output, so a closed
-day never changes.
+orders are late.  Each micro-batch stores partial sums of its on-time orders and its late orders, so
+every order counts once, whatever the order in which files are read.  A day is emitted after a run
+whose latest ``ingest_ts`` has passed the day's close.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import time
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-CLOSE_AFTER_DAYS = 4
-_EPOCH = dt.date(1970, 1, 1)
+from starmart.streaming.ingest import path_exists
 
-_OUT_SCHEMA = "day date, sales_channel string, orders bigint, net_revenue double"
-_STATE_SCHEMA = "orders long, net_revenue double"
+CLOSE_AFTER_DAYS = 4
+_KEYS = ["day", "sales_channel"]
 
 
 def with_close(orders: DataFrame) -> DataFrame:
@@ -32,85 +27,44 @@ def with_close(orders: DataFrame) -> DataFrame:
     return orders.withColumn("day", day).withColumn("on_time", F.col("ingest_ts") < closes)
 
 
-def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    day, channel = key
-    if state.hasTimedOut:
-        orders, revenue = state.get
-        state.remove()
-        yield pd.DataFrame({"day": [day], "sales_channel": [channel], "orders": [orders],
-                            "net_revenue": [revenue]})
-        return
-    orders, revenue = state.get if state.exists else (0, 0.0)
-    for pdf in batches:
-        orders += len(pdf)
-        revenue += float(pdf["net_amount"].fillna(0.0).sum())
-    state.update((orders, revenue))
-    closes = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=CLOSE_AFTER_DAYS)
-    state.setTimeoutTimestamp(int((closes - dt.datetime(1970, 1, 1)).total_seconds() * 1000))
-
-
-def closed_days(valid_stream: DataFrame) -> DataFrame:
-    """Per (day, channel), on-time orders and revenue, emitted once the day has closed."""
-    # The watermark follows every arrival, late ones included: it is the clock that closes days.
-    clocked = (with_close(valid_stream)
-               .withColumn("event_ts", F.col("ingest_ts").cast("timestamp"))
-               .withWatermark("event_ts", "0 seconds"))
-    # Written on the event-time column, the filter stays above the watermark instead of being
-    # pushed below it, where late rows would no longer move the clock.
-    closes = F.to_timestamp(F.date_add("day", CLOSE_AFTER_DAYS))
-    on_time = clocked.where(F.col("event_ts") < closes).select(
-        "event_ts", "day", "sales_channel", "net_amount")
-    return on_time.groupBy("day", "sales_channel").applyInPandasWithState(
-        _close_days, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def late_orders(valid_stream: DataFrame) -> DataFrame:
-    """The side output: orders that landed after their day closed."""
-    return with_close(valid_stream).where(~F.col("on_time")).select(
-        "src_pos", "day", "sales_channel", "ingest_ts", "net_amount")
+def process_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
+    """Store one micro-batch's partial sums and late orders; a repeated batch replaces itself."""
+    rows = with_close(batch)
+    sums = rows.groupBy(*_KEYS).agg(
+        F.count_if("on_time").alias("orders"), F.max("ingest_ts").alias("latest"),
+        F.sum(F.when(F.col("on_time"), F.col("net_amount").try_cast("decimal(24,4)"))).alias("revenue"),
+        F.count_if(~F.col("on_time")).alias("late_orders"))
+    sums.write.mode("overwrite").parquet(f"{out_root}/sums/batch_id={batch_id}")
+    late = rows.where(~F.col("on_time")).select("src_pos", *_KEYS, "ingest_ts", "net_amount")
+    late.write.mode("overwrite").parquet(f"{out_root}/late_orders/batch_id={batch_id}")
 
 
 def start_daily_revenue(spark: SparkSession, valid_path: str, schema, out_root: str,
-                        trigger_seconds: int = 30):
-    """Start the closing aggregation and the late side output over a folder of valid orders.
-
-    A processing-time trigger keeps running batches without new data when the watermark has moved,
-    which is what emits the days it closed; ``drain`` stops the queries once they are idle.
-    """
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(valid_path)
-    trig = {"processingTime": f"{trigger_seconds} seconds"}
-    days = (closed_days(source).writeStream.format("parquet").outputMode("append")
-            .option("path", f"{out_root}/closed_days")
-            .option("checkpointLocation", f"{out_root}/_checkpoint_days").trigger(**trig).start())
-    late = (late_orders(source).writeStream.format("parquet").outputMode("append")
-            .option("path", f"{out_root}/late_orders")
-            .option("checkpointLocation", f"{out_root}/_checkpoint_late").trigger(**trig).start())
-    return days, late
-
-
-def drain(query, idle_seconds: float = 4.0, poll_seconds: float = 0.5, timeout: float = 600.0) -> None:
-    """Process all available input, then stop once no new batch has started for ``idle_seconds``."""
-    query.processAllAvailable()
-    start = time.monotonic()
-    last_id, last_change = None, time.monotonic()
-    while time.monotonic() - start < timeout:
-        progress = query.lastProgress
-        batch_id = progress["batchId"] if progress else None
-        if batch_id != last_id:
-            last_id, last_change = batch_id, time.monotonic()
-        elif time.monotonic() - last_change >= idle_seconds and not query.status["isTriggerActive"]:
-            break
-        time.sleep(poll_seconds)
-    query.stop()
+                        files_per_batch: int = 100):
+    """Sum up all valid orders that are available; returns the running query, which then ends."""
+    source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .parquet(valid_path))
+    return (source.writeStream.foreachBatch(lambda df, i: process_batch(df, i, out_root))
+            .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
 
 
 def final_daily_revenue(spark: SparkSession, out_root: str) -> DataFrame:
-    """Closed days with the count of late orders per day and channel."""
-    days = spark.read.parquet(f"{out_root}/closed_days")
-    late = (spark.read.parquet(f"{out_root}/late_orders").groupBy("day", "sales_channel")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("late_orders")))
-    out = days.join(late, ["day", "sales_channel"], "full")
-    return out.select("day", "sales_channel",
-                      F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-                      F.coalesce("net_revenue", F.lit(0.0)).alias("net_revenue"),
-                      F.coalesce("late_orders", F.lit(0)).cast("bigint").alias("late_orders"))
+    """On-time orders and revenue, and the count of late orders, per day and channel so far."""
+    sums = spark.read.parquet(f"{out_root}/sums").groupBy(*_KEYS).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+        F.sum("late_orders").alias("late_orders"))
+    return sums.select(*_KEYS, "orders",
+                       F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("net_revenue"),
+                       "late_orders")
+
+
+def emit_closed_days(spark: SparkSession, out_root: str) -> DataFrame:
+    """Append the days that have closed since the last call to the table ``closed_days``; return it."""
+    latest = spark.read.parquet(f"{out_root}/sums").agg(F.max("latest")).scalar()
+    days = final_daily_revenue(spark, out_root).drop("late_orders").where(
+        F.to_timestamp_ntz(F.date_add("day", CLOSE_AFTER_DAYS)) <= latest)
+    target = f"{out_root}/closed_days"
+    if path_exists(spark, target):
+        days = days.join(spark.read.parquet(f"{target}/*").select("day").distinct(), "day", "left_anti")
+    days.write.parquet(f"{target}/{uuid.uuid4().hex}")
+    return spark.read.parquet(f"{target}/*")

@@ -55,7 +55,8 @@ class IngestPaths:
         return f"{self.root}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
@@ -66,7 +67,7 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     spark = batch.sparkSession
     firsts = first_positions(batch)
     keys = firsts.select(_KEY)
-    if _exists(spark, paths.seen):
+    if path_exists(spark, paths.seen):
         seen = spark.read.parquet(paths.seen).where(F.col("batch_id") < batch_id).select(_KEY)
         # The batch's keys are bounded by the trigger size; the seen table is only scanned.
         repeated = seen.join(F.broadcast(keys), seen[_KEY].eqNullSafe(keys[_KEY]), "left_semi")
