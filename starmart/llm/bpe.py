@@ -29,7 +29,9 @@ from starmart.llm.word_ids import PLAIN_WORD, WordCache, joined_ids, shipped
 
 NONE = np.iinfo(np.int64).max
 # Tree nodes of the words merged together.
-MAX_NODES = 2_000_000
+MAX_NODES = 1_000_000
+# Text and distinct words held by a worker, which keeps the words between tasks.
+ENCODED_BYTES, KEPT_WORDS = 3_000_000, 500_000
 
 
 class PairRanks:
@@ -157,7 +159,7 @@ class SegmentTreeBpe:
         tokens = dict(map(reversed, vocab.items())) | dict(map(reversed, self.special.items()))
         self.tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
         self.joined_by_space = spec["decoder"] is None
-        self.cache = WordCache(self.encode_words)
+        self.cache = WordCache(self.encode_words, KEPT_WORDS)
 
     def split(self, word: str) -> list[str | int]:
         """A piece between white space as parts to merge, or ids where it names special tokens."""
@@ -251,7 +253,7 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(file.digest, file)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, ENCODED_BYTES):
                 ids, starts = bpe.encode(part.column("text"))
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
                                                  pa.array(ids.astype(np.int32)))
@@ -271,7 +273,7 @@ def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(file.digest, file)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, ENCODED_BYTES):
                 ids, starts = bpe.encode(part.column("text"))
                 decoded = bpe.decode(ids, starts)
                 raw = memoryview(ids.astype("<u4")).cast("B")

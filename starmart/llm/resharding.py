@@ -13,6 +13,7 @@ from collections import deque
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 KEYS = ["shard", "block"]
 
@@ -62,16 +63,18 @@ def text_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def write_store(docs: DataFrame, home: Column, path: str) -> None:
-    """Write ``docs`` to a new store at ``path``, each document in its ``home`` shard.
+def write_store(docs: DataFrame, home: Column, path: str) -> StructType:
+    """Write ``docs`` to a new store at ``path``, each document in its ``home`` shard; return the
+    store's schema, which an empty one can't tell.
 
     The store adds the columns ``shard``, ``block``, ``row`` and ``size``, so ``docs`` mustn't have
     columns of these names, in any case.
     """
     row = F.monotonically_increasing_id()
-    (docs.withColumns({"shard": home.cast("int"), "size": text_size(), "row": row})
-     .withColumn("block", F.shiftright("row", 33))  # the number of the writing task
-     .write.partitionBy("shard").parquet(path))
+    rows = (docs.withColumns({"shard": home.cast("int"), "size": text_size(), "row": row})
+            .withColumn("block", F.shiftright("row", 33)))  # the number of the writing task
+    rows.write.partitionBy("shard").parquet(path)
+    return rows.schema
 
 
 def _block_plan(blocks: DataFrame, flow: np.ndarray) -> DataFrame:
@@ -94,13 +97,14 @@ def _block_plan(blocks: DataFrame, flow: np.ndarray) -> DataFrame:
     return placed.join(F.broadcast(sent), "shard").where("first < end and last > start")
 
 
-def reshard(spark: SparkSession, store: str, moved: str, capacities: list[int] | int) -> DataFrame:
+def reshard(spark: SparkSession, store: str, moved: str, capacities: list[int] | int,
+            schema: StructType | None = None) -> DataFrame:
     """Bring the store at ``store`` to new shard capacities in bytes, or to that many equal shards.
 
     Moved and cut blocks are written to the new folder ``moved``.  Returns all documents as they lie
     now: the store's columns with the new ``shard``, and ``block``, negative for rewritten ones.
     """
-    held = spark.read.parquet(store)
+    held = (spark.read.schema(schema) if schema else spark.read).parquet(store)
     blocks = held.groupBy(*KEYS).agg(F.sum("size").alias("bytes"))
     sizes = {r.shard: r.n for r in blocks.groupBy("shard").agg(F.sum("bytes").alias("n")).collect()}
     supply = [sizes.get(i, 0) for i in range(max(sizes, default=-1) + 1)]
@@ -156,8 +160,8 @@ def balanced_by_bytes(docs: DataFrame, path: str, shards: int, home: str) -> Dat
     with null or equal ids are all kept.  Other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
-    write_store(docs.select("doc_id", "text", home), home_shard(home, shards), f"{path}/home")
-    rows = reshard(spark, f"{path}/home", f"{path}/moved", shards)
+    schema = write_store(docs.select("doc_id", "text", home), home_shard(home, shards), f"{path}/home")
+    rows = reshard(spark, f"{path}/home", f"{path}/moved", shards, schema)
     narrow = rows.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                          *KEYS, "row")
     return with_slots(narrow).select("doc_id", "size", "text_crc32", "shard", "slot")
