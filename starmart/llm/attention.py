@@ -1,8 +1,9 @@
 """A small causal self-attention language model over token ids, trained in NumPy.
 
-Ids are grouped into classes by what precedes them.  Attention over the classes of earlier tokens
-predicts the next class, and counts over the whole training corpus give each id's share of its
-class; together they are a probability for every id.
+Ids are grouped by what stands next to them, and the frequent ones form classes of their own within
+their group.  Attention over the classes of earlier tokens predicts the next group; how often the
+class before is followed by each class tells the class within that group; and counts over the whole
+training corpus give each id's share of its class.  Together they are a probability for every id.
 """
 
 from __future__ import annotations
@@ -11,34 +12,38 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from starmart.llm.texts import ranges
+from starmart.llm.texts import ranges, segment_sums
 
-CLASSES = 224
+GROUPS = 32
+# One for each of the most frequent ids, and one for the rest of every group.
+CLASSES = 2048
 WIDTH = 12
+# Weight of a class's plain share of its group beside the counts after one class.
+PRIOR = 20
 # Tokens per context window, and how many of them only serve as context after the first window.
 WINDOW, OVERLAP = 32, 4
 STEPS, BATCH, RATE = 1000, 96, 0.01
 # Preceding ids by which ids are told apart, and windows scored at once.
 PROFILE = 512
-SCORED = 512
+SCORED = 64
 # Scores are kept within this, so that their exponentials fit single precision.
 LIMIT = 40
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
 def group_ids(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Class of every id, by k-means over the ids that precede it in the sample ``ids``.
+    """Group of every id, by k-means over its neighbours in the sample ``ids``.
 
-    Ids that the sample has fewer than 5 times share the last class.
+    Ids that the sample has fewer than 5 times share the last group.
     """
     seen = np.bincount(ids, minlength=len(counts))
     usual = np.argsort(-seen, kind="stable")[:PROFILE]
     column = np.full(len(counts), PROFILE)
     column[usual] = np.arange(len(usual))
     often = np.flatnonzero(seen >= 5)
-    out = np.full(len(counts), CLASSES - 1)
-    if len(often) < CLASSES:
-        out[often] = np.arange(len(often)) % CLASSES
+    out = np.full(len(counts), GROUPS - 1)
+    if len(often) < GROUPS:
+        out[often] = np.arange(len(often)) % GROUPS
         return out
     row = np.full(len(counts), -1)
     row[often] = np.arange(len(often))
@@ -52,7 +57,7 @@ def group_ids(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
             at, minlength=len(often) * size).reshape(-1, size)
     profile = np.sqrt(profile / np.maximum(profile.sum(axis=1, keepdims=True), 1))
     weight = seen[often].astype(np.float32)
-    centres = profile[np.argsort(-weight, kind="stable")[:CLASSES - 1]]
+    centres = profile[np.argsort(-weight, kind="stable")[:GROUPS - 1]]
     for _ in range(20):
         nearest = (profile @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
         for c in np.unique(nearest):
@@ -62,27 +67,66 @@ def group_ids(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def class_ids(groups: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of every id, and the group of every class."""
+    classes = groups.copy()
+    alone = np.argsort(-counts, kind="stable")[:CLASSES - GROUPS]
+    classes[alone] = GROUPS + np.arange(len(alone))
+    group_of = np.arange(CLASSES) % GROUPS
+    group_of[classes[alone]] = groups[alone]
+    return classes, group_of
+
+
+def class_pairs(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each token's pair code ``before * CLASSES + class``; ``before`` is ``CLASSES`` at a text's start."""
+    before = np.concatenate([[CLASSES], classes[:-1]])[:len(classes)]
+    before[starts[:-1][np.diff(starts) > 0]] = CLASSES
+    return before * CLASSES + classes
+
+
+def _within_group(pairs: np.ndarray, plain: np.ndarray, group_of: np.ndarray) -> np.ndarray:
+    """Log10 probability of a class within its group, for every class before it.
+
+    ``pairs`` counts pair codes and ``plain`` holds each class's share of its group.
+    """
+    table = pairs.reshape(CLASSES + 1, CLASSES).astype(np.float32)
+    member = np.zeros((CLASSES, GROUPS), np.float32)
+    member[np.arange(CLASSES), group_of] = 1
+    of_group = table @ member
+    table += PRIOR * plain.astype(np.float32)
+    table /= (of_group + PRIOR)[:, group_of]
+    return np.log10(np.maximum(table, 1e-30, out=table), out=table)
+
+
 @dataclass
 class AttentionModel:
-    """Weights of the network, the class of each id and its log10 share of that class."""
+    """Class of each id, group of each class, log10 shares of ids in classes and of classes in
+    groups, and the weights of the network."""
 
     classes: np.ndarray
+    group_of: np.ndarray
     shares: np.ndarray
+    within: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> AttentionModel:
-        """Train on the sample texts ``ids[starts[i]:starts[i + 1]]`` and on ``counts`` of all ids."""
-        classes = group_ids(ids, counts)
+    def fit(cls, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, classes: np.ndarray,
+            group_of: np.ndarray, pairs: np.ndarray) -> AttentionModel:
+        """Train on the sample texts ``ids[starts[i]:starts[i + 1]]``, and on ``counts`` of all ids
+        and ``pairs`` of all class pairs in the training corpus."""
         smoothed = counts + 0.5
-        shares = np.log10(smoothed / np.bincount(classes, smoothed, CLASSES)[classes])
+        sizes = np.bincount(classes, smoothed, CLASSES)
+        shares = np.log10(smoothed / sizes[classes])
+        plain = sizes / np.maximum(np.bincount(group_of, sizes, GROUPS), 0.5)[group_of]
+        within = _within_group(pairs, plain, group_of)
         rng = np.random.default_rng(7)
         size = {"token": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
-                "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "direct": (CLASSES + 1, CLASSES),
-                "out": (WIDTH, CLASSES)}
+                "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "direct": (CLASSES + 1, GROUPS),
+                "out": (WIDTH, GROUPS)}
         weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in size.items()}
         weights["direct"][:] = 0
         inputs, targets, scored = _windows(classes[ids], starts)[:3]
+        targets = group_of[targets]
         moment = {k: np.zeros_like(w) for k, w in weights.items()}
         spread = {k: np.zeros_like(w) for k, w in weights.items()}
         for step in range(1, STEPS + 1 if len(inputs) else 1):
@@ -94,21 +138,23 @@ class AttentionModel:
                 spread[k] += 0.01 * (g * g - spread[k])
                 weights[k] -= rate * (moment[k] / (1 - 0.9 ** step)) / (
                     np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-8)
-        return cls(classes, shares, weights)
+        return cls(classes, group_of, shares, within, weights)
 
     def score(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, every token scored once from the tokens before it."""
-        inputs, targets, scored, text = _windows(self.classes[ids], starts)
+        classes = self.classes[ids]
+        inputs, targets, scored, text = _windows(classes, starts)
+        targets = self.group_of[targets]
         total = np.zeros(len(starts) - 1)
         for i in range(0, len(inputs), SCORED):
             part = slice(i, i + SCORED)
             logits = _forward(self.weights, inputs[part])[-1]
             wanted = np.take_along_axis(logits, targets[part][..., None], axis=2)[..., 0]
             np.exp(logits, out=logits)
-            found = np.where(scored[part], wanted - np.log(logits @ np.ones(CLASSES, np.float32)), 0).sum(axis=1)
+            found = np.where(scored[part], wanted - np.log(logits @ np.ones(GROUPS, np.float32)), 0).sum(axis=1)
             total += np.bincount(text[part], found, len(total))
-        running = np.concatenate([[0], np.cumsum(self.shares[ids])])
-        return total / np.log(10) + running[starts[1:]] - running[starts[:-1]]
+        known = self.shares[ids] + self.within.ravel()[class_pairs(classes, starts)]
+        return total / np.log(10) + segment_sums(known, starts)
 
 
 def _windows(classes: np.ndarray, starts: np.ndarray
@@ -131,7 +177,7 @@ def _windows(classes: np.ndarray, starts: np.ndarray
 
 
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Vectors, queries, keys, values, attention, what it gathers, and scores of the next class."""
+    """Vectors, queries, keys, values, attention, what it gathers, and scores of the next group."""
     x = w["token"].take(inputs, axis=0) + w["place"]
     flat = x.reshape(-1, WIDTH)
     query, key, value = ((flat @ w[k]).reshape(x.shape) for k in ("query", "key", "value"))
@@ -142,7 +188,7 @@ def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray,
     np.exp(attention, out=attention)
     attention /= (attention @ np.ones(WINDOW, np.float32))[..., None]
     gathered = attention @ value
-    logits = (gathered.reshape(-1, WIDTH) @ w["out"]).reshape(*inputs.shape, CLASSES)
+    logits = (gathered.reshape(-1, WIDTH) @ w["out"]).reshape(*inputs.shape, GROUPS)
     logits += w["direct"].take(inputs, axis=0)
     np.clip(logits, -LIMIT, LIMIT, out=logits)
     return x, query, key, value, attention, gathered, logits
@@ -157,7 +203,7 @@ def _gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
     np.put_along_axis(error, targets[..., None], np.take_along_axis(
         error, targets[..., None], axis=2) - 1, axis=2)
     error *= (scored / max(1, scored.sum()))[..., None].astype(np.float32)
-    flat = error.reshape(-1, CLASSES)
+    flat = error.reshape(-1, GROUPS)
     out = {"out": gathered.reshape(-1, WIDTH).T @ flat, "direct": np.zeros_like(w["direct"])}
     np.add.at(out["direct"], inputs.ravel(), flat)
     of_gathered = error @ w["out"].T

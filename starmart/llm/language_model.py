@@ -17,15 +17,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.attention import AttentionModel
+from starmart.llm.attention import CLASSES, AttentionModel, class_ids, class_pairs, group_ids
 from starmart.llm.quality import held_out
 from starmart.llm.texts import id_and_text, segment_sums, slices, staged, words_of
-from starmart.llm.token_files import id_counts, id_runs, token_ids
+from starmart.llm.token_files import forget_words, id_counts, id_runs, token_ids
 
 # Words whose counts every executor holds, 16 bytes each.
 SHARED_WORDS = 1_000_000
 # Training documents, chosen by a hash, from which the network learns.
 SAMPLED_TEXTS = 2_500
+# Text a worker holds in work arrays at once, beside the counts and the model.
+SLICE_BYTES = 2_000_000
 # Texts of one scoring step.
 SCORED_TEXTS = 500
 
@@ -49,7 +51,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE_BYTES):
                 hashes, code, _ = _hashed_words(part.column("text"))
                 n = np.bincount(code[code >= 0], minlength=len(hashes))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 0]), pa.array(n[n > 0])],
@@ -91,7 +93,7 @@ def plain_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, known = shared.value
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE_BYTES):
                 hashes, code, starts = _hashed_words(part.column("text"))
                 at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
                 held = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
@@ -125,23 +127,47 @@ def plain_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
          - F.col("n_tokens") * floor).alias("base_score"))
 
 
+def _pair_counts(tokens: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """How often each pair code of two neighbouring classes occurs in all rows of ``tokens``.
+
+    Every task sums in one table, whose size the number of classes sets.
+    """
+    shared = tokens.sparkSession.sparkContext.broadcast(classes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES + 1) * CLASSES, np.int64)
+        for batch in batches:
+            ids, starts = id_runs(batch)
+            np.add.at(total, class_pairs(shared.value[ids], starts), 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
+
+    found = tokens.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((CLASSES + 1) * CLASSES, np.int64)
+    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
 def attention_scores(texts: DataFrame, trains: str, tokenizer: str, end_id: int) -> DataFrame:
     """``key`` and ``score``, the log10 probability of each text's ids and ``end_id`` under a model
     learned from the rows in which the column ``trains`` is true."""
     spark = texts.sparkSession
     keyed = texts.select(F.col("key").alias("doc_id"), "text", trains)
-    training = staged(token_ids(keyed.where(trains), tokenizer, end_id), "training-ids")
-    others = staged(token_ids(keyed.where(~F.col(trains)), tokenizer, end_id), "other-ids")
+    training = staged(token_ids(keyed.where(trains), tokenizer, end_id, SLICE_BYTES), "training-ids")
+    others = staged(token_ids(keyed.where(~F.col(trains)), tokenizer, end_id, SLICE_BYTES), "other-ids")
     counts = id_counts(training)
     vocabulary = max(len(counts), len(id_counts(others)))
     sample = (training.join(F.broadcast(training.select("doc_id").orderBy(F.xxhash64("doc_id"))
                                         .limit(SAMPLED_TEXTS)), "doc_id").toArrow())
     ids, starts = (id_runs(sample.sort_by("doc_id").combine_chunks().to_batches()[0])
                    if len(sample) else (np.zeros(0, np.int64), np.zeros(1, np.int64)))
+    counts = np.pad(counts, (0, vocabulary - len(counts)))
+    classes, group_of = class_ids(group_ids(ids, counts), counts)
     model = spark.sparkContext.broadcast(AttentionModel.fit(
-        ids, starts, np.pad(counts, (0, vocabulary - len(counts)))))
+        ids, starts, counts, classes, group_of, _pair_counts(training, classes)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()  # all texts are encoded by now
         for batch in batches:
             for i in range(0, batch.num_rows, SCORED_TEXTS):
                 part = batch.slice(i, SCORED_TEXTS)

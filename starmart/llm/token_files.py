@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import LOWEST_ID, id_and_text, range_bounds, slices, staged
+from starmart.llm.texts import LOWEST_ID, SLICE_BYTES, id_and_text, range_bounds, slices, staged
 from starmart.llm.word_ids import WordCache, library_words, shipped
 
 # Longest code, and so the size of the decoding table as a power of two.
@@ -41,6 +41,11 @@ def _cache(digest: str, file) -> WordCache:
     return _caches[digest]
 
 
+def forget_words() -> None:
+    """Free the encoded words that this worker keeps between tasks."""
+    _caches.clear()
+
+
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """Bits of each symbol's code in an optimal prefix code of at most ``max_bits`` (package-merge).
 
@@ -139,16 +144,20 @@ class HuffmanCoder:
         return out
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int,
+              slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``doc_id`` and ``ids``: the text's ids, then ``end_id``, as little-endian 16- or 32-bit
-    integers, as wide as the vocabulary asks for (``width`` bytes each)."""
+    integers, as wide as the vocabulary asks for (``width`` bytes each).
+
+    A worker encodes ``slice_bytes`` of text at once.
+    """
     file = shipped(docs.sparkSession, tokenizer)
     digest = hashlib.sha256(file.value.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _cache(digest, file)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 ids, starts = cache.encode(part.column("text"))
                 ids = np.insert(ids, starts[1:], end_id)
                 starts = starts + np.arange(len(starts))
