@@ -47,6 +47,22 @@ def revenue_by_channel(orders: DataFrame) -> DataFrame:
     return ranked.select("sales_channel", "orders", "net_revenue", F.col("rank").cast("int"))
 
 
+def dashboard_cube(orders: DataFrame) -> DataFrame:
+    """Orders, customers and revenue for every subset of month, channel, region and category.
+
+    A dimension that a row sums over is null.  Orders are first summed per customer, so the 16
+    subsets are formed from those sums.
+    """
+    dims = ["month", "sales_channel", "region", "category"]
+    per = orders.groupBy(month_start(F.col("date_id")).alias("month"), *dims[1:], "customer_id").agg(
+        orders_count().alias("orders"), _exact("gross_amount").alias("gross"),
+        _exact("net_amount").alias("net"))
+    return per.cube(*dims).agg(
+        F.sum("orders").alias("orders"), F.countDistinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("gross").cast("double"), F.lit(0.0)).alias("gross_revenue"),
+        F.coalesce(F.sum("net").cast("double"), F.lit(0.0)).alias("net_revenue"))
+
+
 def region_rep_performance(orders: DataFrame) -> DataFrame:
     """Net revenue per (representative, region), its share and rank within the representative."""
     per = orders.groupBy("sales_rep", "region").agg(orders_count().alias("orders"),

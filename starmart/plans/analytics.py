@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import insights, star
 from starmart.plans.inputs import clean, orders, sales_raw
+from starmart.plans.warehouse import VersionedTables, default_root
 
 
 def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +16,13 @@ def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return insights.revenue_by_channel(orders(spark, folder))
 
 
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary table behind the sales dashboard, with every subtotal, written and read back."""
+    store = VersionedTables(spark, default_root(spark, f"dashboard/{uuid.uuid4().hex}"))
+    store.publish({"dashboard_cube": insights.dashboard_cube(orders(spark, folder))}, ["dashboard_cube"])
+    return store.read("dashboard_cube")
+
+
 def region_rep_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Which region does best for each representative."""
     return insights.region_rep_performance(orders(spark, folder))

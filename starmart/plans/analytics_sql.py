@@ -9,6 +9,12 @@ SELECT sales_channel, count(*) AS orders, coalesce(sum(net_amount), 0) AS net_re
        rank() OVER (ORDER BY coalesce(sum(net_amount), 0) DESC) AS rank
 FROM orders GROUP BY sales_channel""")
 
+DASHBOARD_CUBE_SQL = with_star("""
+SELECT CAST(date_trunc('month', date_id) AS DATE) AS month, sales_channel, region, category,
+       count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       coalesce(sum(gross_amount), 0) AS gross_revenue, coalesce(sum(net_amount), 0) AS net_revenue
+FROM orders GROUP BY CUBE (1, 2, 3, 4)""")
+
 REGION_REP_PERFORMANCE_SQL = with_star("""
 SELECT sales_rep, region, orders, net_revenue,
        CASE WHEN sum(net_revenue) OVER (PARTITION BY sales_rep) <> 0
