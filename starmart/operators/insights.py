@@ -63,6 +63,34 @@ def dashboard_cube(orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum("net").cast("double"), F.lit(0.0)).alias("net_revenue"))
 
 
+def discount_volume_response(orders: DataFrame) -> DataFrame:
+    """Units and net revenue per discounted order against undiscounted orders of the same products.
+
+    Both sides are summed per product before they meet.  Products never sold without a discount have
+    nothing to compare with and are left out.
+    """
+    priced = orders.where(F.col("net_amount").isNotNull())
+    sums = [orders_count().alias("n"), F.sum("quantity").alias("units"), _exact("net_amount").alias("net")]
+    base = priced.where(F.col("discount_pct") == 0).groupBy("product_id").agg(*sums).select(
+        "product_id", (F.col("units") / F.col("n")).alias("base_units"),
+        (F.col("net").cast("double") / F.col("n")).alias("base_net"))
+    sold = priced.where(F.col("discount_pct") > 0).groupBy("category", "discount_pct", "product_id").agg(*sums)
+    n = F.sum("n")
+    per = sold.join(base, "product_id").groupBy("category", "discount_pct").agg(
+        n.alias("orders"), (F.sum("units") / n).alias("avg_quantity"),
+        (F.sum(F.col("n") * F.col("base_units")) / n).alias("expected_quantity"),
+        (F.sum("net").cast("double") / n).alias("avg_net"),
+        (F.sum(F.col("n") * F.col("base_net")) / n).alias("expected_net"))
+
+    def ratio(own: str, expected: str) -> Column:
+        return F.when(F.col(expected) != 0, F.col(own) / F.col(expected))
+
+    return per.select(
+        "category", "discount_pct", "orders", "avg_quantity", "expected_quantity",
+        ratio("avg_quantity", "expected_quantity").alias("quantity_ratio"), "avg_net", "expected_net",
+        ratio("avg_net", "expected_net").alias("net_ratio"))
+
+
 def region_rep_performance(orders: DataFrame) -> DataFrame:
     """Net revenue per (representative, region), its share and rank within the representative."""
     per = orders.groupBy("sales_rep", "region").agg(orders_count().alias("orders"),

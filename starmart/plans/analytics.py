@@ -23,6 +23,11 @@ def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("dashboard_cube")
 
 
+def discount_volume_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether discounts sell more of the same products."""
+    return insights.discount_volume_response(orders(spark, folder))
+
+
 def region_rep_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Which region does best for each representative."""
     return insights.region_rep_performance(orders(spark, folder))

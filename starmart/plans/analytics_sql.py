@@ -15,6 +15,15 @@ SELECT CAST(date_trunc('month', date_id) AS DATE) AS month, sales_channel, regio
        coalesce(sum(gross_amount), 0) AS gross_revenue, coalesce(sum(net_amount), 0) AS net_revenue
 FROM orders GROUP BY CUBE (1, 2, 3, 4)""")
 
+DISCOUNT_VOLUME_RESPONSE_SQL = with_star("""
+SELECT category, discount_pct, count(*) AS orders, avg(quantity) AS avg_quantity, avg(q) AS expected_quantity,
+       CASE WHEN avg(q) <> 0 THEN avg(quantity) / avg(q) END AS quantity_ratio,
+       avg(net_amount) AS avg_net, avg(m) AS expected_net,
+       CASE WHEN avg(m) <> 0 THEN avg(net_amount) / avg(m) END AS net_ratio
+FROM orders JOIN (SELECT product_id, avg(quantity) AS q, avg(net_amount) AS m FROM orders
+                  WHERE discount_pct = 0 AND net_amount IS NOT NULL GROUP BY 1) USING (product_id)
+WHERE discount_pct > 0 AND net_amount IS NOT NULL GROUP BY 1, 2""")
+
 REGION_REP_PERFORMANCE_SQL = with_star("""
 SELECT sales_rep, region, orders, net_revenue,
        CASE WHEN sum(net_revenue) OVER (PARTITION BY sales_rep) <> 0
