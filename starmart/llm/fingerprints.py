@@ -4,9 +4,9 @@ The terms are pairs of neighbouring words.  Each term's hash votes for or agains
 weight that grows with its length, as long terms are rarer and say more; the signs of the sums are
 the fingerprint.
 
-For the search, fingerprints are cut into blocks.  One table per choice of blocks holds them
-permuted so that these blocks come first.  Two fingerprints within the radius agree on all chosen
-blocks of at least one table, where they meet; then their full distance is checked.
+For the search, fingerprints are cut into segments, and each task indexes its share of them by every
+segment.  Two fingerprints within the radius differ by only a few bits in at least one segment, so
+the index is asked for all values that close to a searched segment; then full distances are checked.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,14 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bits import bit_votes
-from starmart.llm.buckets import bucket_lists
-from starmart.llm.texts import LOWEST_ID, id_and_text, range_bounds, slices, staged, words_of
+from starmart.llm.texts import LOWEST_ID, id_and_text, range_bounds, ranges, slices, staged, words_of
 
 BITS = 128
 # Documents per partition while neighbours in id order are compared.
 DOCS_PER_PARTITION = 10_000
 # Terms whose votes are summed at once.
 BLOCK = 1 << 16
+# Segments of the search, and where they begin and end.
+SEGMENTS = 7
+CUTS = [BITS * i // SEGMENTS for i in range(SEGMENTS + 1)]
+# Fingerprints in one task's index, searched ones that every task holds, and those looked up at once.
+INDEXED, SENT, ASKED = 500_000, 4_000_000, 1024
+# Distances checked at once, beside those of one more bucket.
+COMPARED = 1_000_000
 
 
 def _mixed(values: np.ndarray, factor: int) -> np.ndarray:
@@ -148,60 +155,86 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
                         "high long, low long"))
 
 
+def _segment(prints: np.ndarray, i: int) -> np.ndarray:
+    """Segment ``i`` of fingerprints given as two halves, the lower bits first."""
+    start, stop = CUTS[i], CUTS[i + 1]
+    if start >= 64:
+        bits = prints[:, 1] >> np.uint64(start - 64)
+    else:
+        bits = prints[:, 0] >> np.uint64(start)
+        if stop > 64:
+            bits |= prints[:, 1] << np.uint64(64 - start)
+    return (bits & np.uint64((1 << stop - start) - 1)).astype(np.int64)
+
+
+def near_pairs(asked: np.ndarray, held: np.ndarray, radius: int
+               ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places in ``asked`` and in ``held``, and the distance, of each pair within ``radius``.
+
+    Every pair comes once, in the first segment that differs in no more than its share of bits.
+    """
+    reach = radius // SEGMENTS
+    index = []
+    for i in range(SEGMENTS):
+        width = CUTS[i + 1] - CUTS[i]
+        flips = np.array([sum(1 << b for b in bits) for k in range(reach + 1)
+                          for bits in combinations(range(width), k)])
+        own = _segment(held, i)
+        ends = np.cumsum(np.bincount(own, minlength=1 << width))
+        index.append((flips, np.argsort(own, kind="stable"), np.concatenate([[0], ends])))
+    for begin in range(0, len(asked), ASKED):
+        part = asked[begin:begin + ASKED]
+        for i, (flips, order, bounds) in enumerate(index):
+            bucket = (_segment(part, i)[:, None] ^ flips).ravel()
+            first, size = bounds[bucket], bounds[bucket + 1] - bounds[bucket]
+            filled = np.flatnonzero(size)
+            runs = np.flatnonzero(np.diff(np.cumsum(size[filled]) // COMPARED)) + 1
+            for run in np.split(filled, runs):
+                who = np.repeat(run // len(flips), size[run])
+                at = order[ranges(first[run], size[run])]
+                differ = part[who] ^ held[at]
+                distance = np.bitwise_count(differ).sum(axis=1, dtype=np.int32)
+                near = np.flatnonzero(distance <= radius)
+                for j in range(i):
+                    near = near[np.bitwise_count(_segment(differ[near], j)) > reach]
+                if len(near):
+                    yield begin + who[near], at[near], distance[near]
+
+
+def _halves(rows: pa.Table) -> np.ndarray:
+    return np.stack([rows[c].to_numpy() for c in ("high", "low")], axis=1).view(np.uint64)
+
+
 def near_counts(searched: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
     """For each distinct fingerprint of ``searched``, the number ``n_near`` of other distinct ones
     in ``prints`` that differ in at most ``radius`` bits.
 
     Both have the halves ``high`` and ``low`` as longs.
     """
-    blocks = radius + 2
-    cuts = [BITS * i // blocks for i in range(blocks + 1)]
-    block = np.zeros((blocks, 2), np.uint64)
-    for i in range(blocks):
-        mask = (1 << cuts[i + 1]) - (1 << cuts[i])
-        block[i] = mask & ((1 << 64) - 1), mask >> 64
-    tables = [block[list(chosen)].sum(axis=0) for chosen in combinations(range(blocks), 2)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            high, low = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            for i, (first, second) in enumerate(tables):
-                key = _mixed(high & first, 0x9E3779B97F4A7C15) + (low & second) + np.uint64(i)
+    spark = prints.sparkSession
+    distinct = staged(prints.select("high", "low").distinct(), "distinct-fingerprints")
+    parts = max(math.ceil(distinct.count() / INDEXED), spark.sparkContext.defaultParallelism)
+    distinct = distinct.repartition(parts)
+    rounds = max(1, math.ceil(searched.count() / SENT))
+    found = []
+    for number in range(rounds):
+        asked = spark.sparkContext.broadcast(_halves(
+            searched.where(F.pmod(F.xxhash64("high", "low"), F.lit(rounds)) == number)
+            .select("high", "low").distinct().toArrow()))
+
+        def run(batches: Iterator[pa.RecordBatch], asked=asked) -> Iterator[pa.RecordBatch]:
+            held = [*batches]
+            if not held:
+                return
+            for who, _, distance in near_pairs(asked.value, _halves(pa.Table.from_batches(held)), radius):
+                found, at = np.unique(who, return_inverse=True)
+                halves = asked.value.view(np.int64)[found]
+                n = np.bincount(at, distance > 0).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_mixed(key, 0xBF58476D1CE4E5B9).view(np.int64)), *batch.columns],
-                    ["bucket", "high", "low"])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row in zip(*(batch.column(c) for c in ("high", "low", "highs", "lows", "bucket"))):
-                high, low = (np.uint64(v.as_py() & ((1 << 64) - 1)) for v in row[:2])
-                flips = [v.values.to_numpy().view(np.uint64) ^ x for v, x in zip(row[2:4], (high, low))]
-                distance = np.bitwise_count(flips[0]).astype(np.int64) + np.bitwise_count(flips[1])
-                near = np.flatnonzero((distance <= radius) & (distance > 0))
-                # A pair may meet in several tables; it counts in the first one.
-                first = np.full(len(near), -1)
-                for i, (a, b) in reversed(list(enumerate(tables))):
-                    first[((flips[0][near] & a) | (flips[1][near] & b)) == 0] = i
-                here = [i for i in np.unique(first) if _key(high, low, tables[i], i) == row[4].as_py()]
-                found.append(int(np.isin(first, here).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("high"), batch.column("low"), pa.array(found, pa.int64())],
-                ["high", "low", "n"])
+                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(n)], ["high", "low", "n"])
 
-    distinct = staged(prints.select("high", "low").distinct(), "distinct-fingerprints")
-    keyed = "bucket long, high long, low long"
-    lists = bucket_lists(distinct.mapInArrow(run, keyed), distinct.count() * len(tables),
-                         ["high", "low"]).withColumnsRenamed({"high": "highs", "low": "lows"})
-    return (searched.select("high", "low").distinct().mapInArrow(run, keyed).join(lists, "bucket")
-            .mapInArrow(verify, "high long, low long, n long")
-            .groupBy("high", "low").agg(F.sum("n").alias("n_near")))
-
-
-def _key(high: np.uint64, low: np.uint64, table: np.ndarray, i: int) -> int:
-    values = np.array([high & table[0]]), np.array([low & table[1]])
-    key = _mixed(values[0], 0x9E3779B97F4A7C15) + values[1] + np.uint64(i)
-    return int(_mixed(key, 0xBF58476D1CE4E5B9).view(np.int64)[0])
+        found.append(distinct.mapInArrow(run, "high long, low long, n long"))
+    return reduce(DataFrame.union, found).groupBy("high", "low").agg(F.sum("n").alias("n_near"))
 
 
 def fingerprint_report(docs: DataFrame, radius: int, search_every: int) -> DataFrame:
