@@ -205,16 +205,19 @@ def _halves(rows: pa.Table) -> np.ndarray:
     return np.stack([rows[c].to_numpy() for c in ("high", "low")], axis=1).view(np.uint64)
 
 
-def near_counts(searched: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
-    """For each distinct fingerprint of ``searched``, the number ``n_near`` of other distinct ones
-    in ``prints`` that differ in at most ``radius`` bits.
+def near_matches(searched: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
+    """For each distinct fingerprint of ``searched``, all those of ``prints`` within ``radius`` bits.
 
-    Both have the halves ``high`` and ``low`` as longs.
+    Both have ``doc_id`` and the halves ``high`` and ``low`` as longs.  ``listed_at`` is the smallest
+    searched id with the fingerprint.  ``near`` has one entry per distinct fingerprint, an equal one
+    included: the smallest ``doc_id`` that has it, the number ``n_docs`` of rows that do, and the
+    ``bits`` that differ.  ``n_docs`` beside it is the sum.
     """
     spark = prints.sparkSession
-    distinct = staged(prints.select("high", "low").distinct(), "distinct-fingerprints")
-    parts = max(math.ceil(distinct.count() / INDEXED), spark.sparkContext.defaultParallelism)
-    distinct = distinct.repartition(parts)
+    classes = staged(prints.groupBy("high", "low").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_docs")), "distinct-fingerprints")
+    parts = max(math.ceil(classes.count() / INDEXED), spark.sparkContext.defaultParallelism)
+    classes = classes.repartition(parts)
     rounds = max(1, math.ceil(searched.count() / SENT))
     found = []
     for number in range(rounds):
@@ -223,26 +226,44 @@ def near_counts(searched: DataFrame, prints: DataFrame, radius: int) -> DataFram
             .select("high", "low").distinct().toArrow()))
 
         def run(batches: Iterator[pa.RecordBatch], asked=asked) -> Iterator[pa.RecordBatch]:
-            held = [*batches]
-            if not held:
+            batches = [*batches]
+            if not batches:
                 return
-            for who, _, distance in near_pairs(asked.value, _halves(pa.Table.from_batches(held)), radius):
-                found, at = np.unique(who, return_inverse=True)
-                halves = asked.value.view(np.int64)[found]
-                n = np.bincount(at, distance > 0).astype(np.int64)
+            held = pa.Table.from_batches(batches).combine_chunks()
+            for who, at, bits in near_pairs(asked.value, _halves(held), radius):
+                order = np.argsort(who, kind="stable")
+                one, starts = np.unique(who[order], return_index=True)
+                ids, docs = (held[c].chunk(0).take(pa.array(at[order])) for c in ("doc_id", "n_docs"))
+                near = pa.StructArray.from_arrays([ids, docs, pa.array(bits[order])],
+                                                  ["doc_id", "n_docs", "bits"])
+                halves = asked.value[one].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(n)], ["high", "low", "n"])
+                    [pa.array(halves[:, 0]), pa.array(halves[:, 1]),
+                     pa.array(np.add.reduceat(docs.to_numpy(), starts)),
+                     pa.ListArray.from_arrays(pa.array([*starts, len(who)], pa.int32()), near)],
+                    ["high", "low", "n_docs", "near"])
 
-        found.append(distinct.mapInArrow(run, "high long, low long, n long"))
-    return reduce(DataFrame.union, found).groupBy("high", "low").agg(F.sum("n").alias("n_near"))
+        found.append(classes.mapInArrow(run, "high long, low long, n_docs long, near "
+                                             "array<struct<doc_id: long, n_docs: long, bits: int>>"))
+    first = searched.groupBy("high", "low").agg(F.min("doc_id").alias("listed_at"))
+    return (reduce(DataFrame.union, found).groupBy("high", "low")
+            .agg(F.sum("n_docs").alias("n_docs"),
+                 F.array_sort(F.flatten(F.collect_list("near"))).alias("near"))
+            .join(first, ["high", "low"]))
 
 
 def fingerprint_report(docs: DataFrame, radius: int, search_every: int) -> DataFrame:
-    """``compared_with_next`` plus ``n_near`` for documents whose id is divisible by
-    ``search_every``: how many other distinct fingerprints of the table lie within ``radius``."""
+    """``compared_with_next`` plus what is near to documents whose id is divisible by ``search_every``.
+
+    ``n_near`` is the number of other documents whose fingerprints lie within ``radius``, copies
+    included.  Searched documents of one fingerprint have the same matches, which are listed once, as
+    ``near`` of the document ``listed_at``.  An entry stands for all documents with the fingerprint of
+    its ``doc_id``; see ``near_matches``.
+    """
     found = staged(compared_with_next(docs), "fingerprints")
     searched = F.col("doc_id") % search_every == 0
-    counts = near_counts(found.where(searched), found, radius)
-    return found.join(counts.withColumn("searched", F.lit(True)),
-                      (found.high == counts.high) & (found.low == counts.low) & searched, "left") \
-        .select(*(found[c] for c in found.columns if c not in ("high", "low")), "n_near")
+    matches = near_matches(found.where(searched), found, radius)
+    return found.join(matches, (found.high == matches.high) & (found.low == matches.low) & searched, "left") \
+        .select(*(found[c] for c in found.columns if c not in ("high", "low")),
+                (matches.n_docs - 1).alias("n_near"), "listed_at",
+                F.when(found.doc_id == F.col("listed_at"), F.col("near")).alias("near"))

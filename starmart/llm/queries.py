@@ -60,8 +60,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every text, compare it with an edited text and the next document, and count the
-    near fingerprints of every 50th document."""
+    """Fingerprint every text, compare it with an edited text and the next document, and list what is
+    near to every 50th document."""
     return fingerprints.fingerprint_report(documents(spark, folder), SEARCH_BITS, SEARCH_EVERY)
 
 
