@@ -4,10 +4,14 @@ Ids are grouped by what stands next to them, and the frequent ones form classes
 their group.  Attention over the classes of earlier tokens predicts the next group; how often the
 class before is followed by each class tells the class within that group; and counts over the whole
 training corpus give each id's share of its class.  Together they are a probability for every id.
+
+The network learns in rounds: from common weights, each task trains on its own share of the texts,
+and the mean of what the tasks arrive at starts the next round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,47 +26,74 @@ WIDTH = 12
 PRIOR = 20
 # Tokens per context window, and how many of them only serve as context after the first window.
 WINDOW, OVERLAP = 32, 4
-STEPS, BATCH, RATE = 1000, 96, 0.01
-# Preceding ids by which ids are told apart, and windows scored at once.
+# Windows of one training step, step size, and steps that a small corpus is repeated for.
+BATCH, RATE, STEPS = 96, 0.01, 1000
+# Neighbouring ids by which ids are told apart, and columns of an id's profile: what comes before it
+# and what comes after, each with one for all other ids.
 PROFILE = 512
+COLUMNS = 2 * (PROFILE + 1)
+# Profiles compared and windows scored at once.
+COMPARED = 4096
 SCORED = 64
 # Scores are kept within this, so that their exponentials fit single precision.
 LIMIT = 40
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def group_ids(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Group of every id, by k-means over its neighbours in the sample ``ids``.
-
-    Ids that the sample has fewer than 5 times share the last group.
-    """
-    seen = np.bincount(ids, minlength=len(counts))
-    usual = np.argsort(-seen, kind="stable")[:PROFILE]
+def profile_columns(counts: np.ndarray) -> np.ndarray:
+    """Each id's column as a neighbour: one for each of the most frequent ids, one for the rest."""
     column = np.full(len(counts), PROFILE)
+    usual = np.argsort(-counts, kind="stable")[:PROFILE]
     column[usual] = np.arange(len(usual))
-    often = np.flatnonzero(seen >= 5)
+    return column
+
+
+def neighbour_codes(ids: np.ndarray, starts: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """``id * COLUMNS`` plus the column of a neighbour, for both neighbours of all tokens of texts."""
+    inside = np.ones(len(ids) + 1, bool)
+    inside[starts] = False
+    right = np.flatnonzero(inside[:len(ids)])
+    before, after = ids[right - 1], ids[right]
+    return np.concatenate([after * COLUMNS + column[before],
+                           before * COLUMNS + PROFILE + 1 + column[after]])
+
+
+def group_ids(codes: np.ndarray, times: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Group of every id, by k-means over its neighbours.
+
+    ``times`` says how often each of the distinct neighbour ``codes`` occurs, and ``counts`` how often
+    each id does.  Ids that occur fewer than 5 times share the last group.
+    """
+    often = np.flatnonzero(counts >= 5)
     out = np.full(len(counts), GROUPS - 1)
     if len(often) < GROUPS:
         out[often] = np.arange(len(often)) % GROUPS
         return out
     row = np.full(len(counts), -1)
     row[often] = np.arange(len(often))
-    # What comes before and what comes after, side by side.
-    size = PROFILE + 1
-    profile = np.zeros((len(often), 2 * size), np.float32)
-    for side, (own, other) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
+    # Half precision, as there is a profile for nearly every id of the vocabulary.
+    profile = np.zeros((len(often), COLUMNS), np.float16)
+    total = np.maximum(np.bincount(codes // COLUMNS, times, len(counts)), 1)
+    for i in range(0, len(codes), 1 << 20):
+        own, at = np.divmod(codes[i:i + (1 << 20)].astype(np.int64), COLUMNS)
         known = row[own] >= 0
-        at = row[own[known]] * size + column[other[known]]
-        profile[:, side * size:(side + 1) * size] = np.bincount(
-            at, minlength=len(often) * size).reshape(-1, size)
-    profile = np.sqrt(profile / np.maximum(profile.sum(axis=1, keepdims=True), 1))
-    weight = seen[often].astype(np.float32)
-    centres = profile[np.argsort(-weight, kind="stable")[:GROUPS - 1]]
+        share = np.sqrt(times[i:i + (1 << 20)] / total[own])
+        profile[row[own[known]], at[known]] = share[known]
+    weight = counts[often].astype(np.float64)
+    centres = profile[np.argsort(-weight, kind="stable")[:GROUPS - 1]].astype(np.float32)
+    nearest = np.zeros(len(often), np.int64)
     for _ in range(20):
-        nearest = (profile @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
-        for c in np.unique(nearest):
-            members = nearest == c
-            centres[c] = np.average(profile[members], axis=0, weights=weight[members])
+        sums, sizes = np.zeros(centres.shape), np.zeros(len(centres))
+        for i in range(0, len(often), COMPARED):
+            part = profile[i:i + COMPARED].astype(np.float32)
+            found = (part @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+            member = np.zeros((len(part), len(centres)), np.float32)
+            member[np.arange(len(part)), found] = weight[i:i + COMPARED] / weight.max()
+            sums += member.T @ part
+            sizes += member.sum(axis=0)
+            nearest[i:i + COMPARED] = found
+        filled = sizes > 0
+        centres[filled] = sums[filled] / sizes[filled, None]
     out[often] = nearest
     return out
 
@@ -98,6 +129,44 @@ def _within_group(pairs: np.ndarray, plain: np.ndarray, group_of: np.ndarray) ->
     return np.log10(np.maximum(table, 1e-30, out=table), out=table)
 
 
+def first_weights() -> dict[str, np.ndarray]:
+    """Weights of the network before training."""
+    rng = np.random.default_rng(7)
+    size = {"token": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
+            "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "direct": (CLASSES + 1, GROUPS),
+            "out": (WIDTH, GROUPS)}
+    weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in size.items()}
+    weights["direct"][:] = 0
+    return weights
+
+
+def trained(weights: dict[str, np.ndarray], texts: Iterable[tuple[np.ndarray, np.ndarray]],
+            group_of: np.ndarray, rate: float, repeats: int) -> tuple[dict[str, np.ndarray], int]:
+    """Weights after training on all windows of ``texts``, each ``repeats`` times, and their number.
+
+    ``texts`` gives the classes of several texts in a row and where each begins and ends.
+    """
+    rng = np.random.default_rng(7)
+    weights = {k: w.copy() for k, w in weights.items()}
+    moment = {k: np.zeros_like(w) for k, w in weights.items()}
+    spread = {k: np.zeros_like(w) for k, w in weights.items()}
+    step = windows = 0
+    for classes, starts in texts:
+        inputs, targets, scored = _windows(classes, starts)[:3]
+        targets = group_of[targets]
+        windows += len(inputs)
+        for _ in range(repeats if len(inputs) else 0):
+            for chosen in np.array_split(rng.permutation(len(inputs)), -(-len(inputs) // BATCH)):
+                step += 1
+                gradient = _gradient(weights, inputs[chosen], targets[chosen], scored[chosen])
+                for k, g in gradient.items():
+                    moment[k] += 0.1 * (g - moment[k])
+                    spread[k] += 0.01 * (g * g - spread[k])
+                    weights[k] -= rate * (moment[k] / (1 - 0.9 ** step)) / (
+                        np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-8)
+    return weights, windows
+
+
 @dataclass
 class AttentionModel:
     """Class of each id, group of each class, log10 shares of ids in classes and of classes in
@@ -110,35 +179,15 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, classes: np.ndarray,
+    def fit(cls, weights: dict[str, np.ndarray], counts: np.ndarray, classes: np.ndarray,
             group_of: np.ndarray, pairs: np.ndarray) -> AttentionModel:
-        """Train on the sample texts ``ids[starts[i]:starts[i + 1]]``, and on ``counts`` of all ids
-        and ``pairs`` of all class pairs in the training corpus."""
+        """Join the trained ``weights`` with ``counts`` of all ids and ``pairs`` of all class pairs
+        in the training corpus."""
         smoothed = counts + 0.5
         sizes = np.bincount(classes, smoothed, CLASSES)
         shares = np.log10(smoothed / sizes[classes])
         plain = sizes / np.maximum(np.bincount(group_of, sizes, GROUPS), 0.5)[group_of]
-        within = _within_group(pairs, plain, group_of)
-        rng = np.random.default_rng(7)
-        size = {"token": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
-                "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "direct": (CLASSES + 1, GROUPS),
-                "out": (WIDTH, GROUPS)}
-        weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in size.items()}
-        weights["direct"][:] = 0
-        inputs, targets, scored = _windows(classes[ids], starts)[:3]
-        targets = group_of[targets]
-        moment = {k: np.zeros_like(w) for k, w in weights.items()}
-        spread = {k: np.zeros_like(w) for k, w in weights.items()}
-        for step in range(1, STEPS + 1 if len(inputs) else 1):
-            chosen = rng.integers(0, len(inputs), BATCH)
-            gradient = _gradient(weights, inputs[chosen], targets[chosen], scored[chosen])
-            rate = RATE * min(1, 2 * (1 - step / (STEPS + 1)))
-            for k, g in gradient.items():
-                moment[k] += 0.1 * (g - moment[k])
-                spread[k] += 0.01 * (g * g - spread[k])
-                weights[k] -= rate * (moment[k] / (1 - 0.9 ** step)) / (
-                    np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-8)
-        return cls(classes, group_of, shares, within, weights)
+        return cls(classes, group_of, shares, _within_group(pairs, plain, group_of), weights)
 
     def score(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, every token scored once from the tokens before it."""
@@ -204,8 +253,11 @@ def _gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
         error, targets[..., None], axis=2) - 1, axis=2)
     error *= (scored / max(1, scored.sum()))[..., None].astype(np.float32)
     flat = error.reshape(-1, GROUPS)
+    # Rows of one input class are summed as neighbours, which is faster than one by one.
+    order = np.argsort(inputs, axis=None, kind="stable")
+    used, firsts = np.unique(inputs.ravel()[order], return_index=True)
     out = {"out": gathered.reshape(-1, WIDTH).T @ flat, "direct": np.zeros_like(w["direct"])}
-    np.add.at(out["direct"], inputs.ravel(), flat)
+    out["direct"][used] = np.add.reduceat(flat[order], firsts)
     of_gathered = error @ w["out"].T
     of_value = attention.transpose(0, 2, 1) @ of_gathered
     of_attention = of_gathered @ value.transpose(0, 2, 1)
@@ -219,5 +271,5 @@ def _gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
         of_x += change @ w[name].T
     out["place"] = of_x.sum(axis=0)
     out["token"] = np.zeros_like(w["token"])
-    np.add.at(out["token"], inputs.ravel(), of_x.reshape(-1, WIDTH))
+    out["token"][used] = np.add.reduceat(of_x.reshape(-1, WIDTH)[order], firsts)
     return out

@@ -17,18 +17,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.attention import CLASSES, AttentionModel, class_ids, class_pairs, group_ids
+from starmart.llm.attention import (
+    BATCH, CLASSES, COLUMNS, RATE, STEPS, WINDOW, AttentionModel, class_ids, class_pairs, first_weights,
+    group_ids, neighbour_codes, profile_columns, trained,
+)
 from starmart.llm.quality import held_out
 from starmart.llm.texts import id_and_text, segment_sums, slices, staged, words_of
 from starmart.llm.token_files import forget_words, id_counts, id_runs, token_ids
 
 # Words whose counts every executor holds, 16 bytes each.
 SHARED_WORDS = 1_000_000
-# Training documents, chosen by a hash, from which the network learns.
-SAMPLED_TEXTS = 2_500
+# Rounds in which the network learns, each from its own part of the training documents.
+ROUNDS = 4
+# Tasks that add up the weights of a round, and tokens whose neighbours one task counts.
+SUMMED, COUNTED = 16, 50_000_000
 # Text a worker holds in work arrays at once, beside the counts and the model.
 SLICE_BYTES = 2_000_000
-# Texts of one scoring step.
+# Texts of one scoring or training step.
 SCORED_TEXTS = 500
 
 
@@ -148,6 +153,79 @@ def _pair_counts(tokens: DataFrame, classes: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _groups(tokens: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Group of every id by its neighbours in all rows of ``tokens``.
+
+    A task counts in one table, whose size the vocabulary sets, as it does that of the result.
+    """
+    spark = tokens.sparkSession
+    shared = spark.sparkContext.broadcast(profile_columns(counts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()  # all texts are encoded by now
+        total = np.zeros(len(shared.value) * COLUMNS, np.int32)
+        for batch in batches:
+            for i in range(0, batch.num_rows, SCORED_TEXTS):
+                np.add.at(total, neighbour_codes(*id_runs(batch.slice(i, SCORED_TEXTS)), shared.value), 1)
+        for i in range(0, len(total), 1 << 20):
+            part = total[i:i + (1 << 20)]
+            seen = np.flatnonzero(part)
+            yield pa.RecordBatch.from_arrays([pa.array((seen + i).astype(np.int32)), pa.array(part[seen])],
+                                             ["code", "n"])
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(counts.sum() / COUNTED))
+    found = (tokens.coalesce(tasks).mapInArrow(run, "code int, n int").groupBy("code")
+             .agg(F.sum("n").cast("float").alias("n")).toArrow())
+    return group_ids(found["code"].to_numpy(), found["n"].to_numpy(), counts)
+
+
+def _learned_weights(tokens: DataFrame, n_tokens: int, classes: np.ndarray, group_of: np.ndarray
+                     ) -> dict[str, np.ndarray]:
+    """Weights of the network after it has learned from all rows of ``tokens``."""
+    spark = tokens.sparkSession
+    weights = first_weights()
+    shapes = {k: w.shape for k, w in weights.items()}
+    repeats = min(STEPS // ROUNDS, math.ceil(STEPS * BATCH * WINDOW / max(1, n_tokens)))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, windows = 0.0, 0
+        for batch in batches:
+            for n, raw in zip(*(batch.column(c).to_pylist() for c in ("windows", "weights"))):
+                total, windows = total + np.frombuffer(raw, np.float64), windows + n
+        if windows:
+            yield pa.RecordBatch.from_arrays([pa.array([windows]), pa.array([total.tobytes()])],
+                                             ["windows", "weights"])
+
+    for number in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((weights, classes, group_of))
+        rate = RATE * (1 - number / ROUNDS)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            start, class_of, groups = shared.value
+
+            def texts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for batch in batches:
+                    for i in range(0, batch.num_rows, SCORED_TEXTS):
+                        ids, starts = id_runs(batch.slice(i, SCORED_TEXTS))
+                        yield class_of[ids], starts
+
+            own, windows = trained(start, texts(), groups, rate, repeats)
+            if windows:
+                flat = np.concatenate([own[k].ravel() for k in shapes]).astype(np.float64) * windows
+                yield pa.RecordBatch.from_arrays([pa.array([windows]), pa.array([flat.tobytes()])],
+                                                 ["windows", "weights"])
+
+        columns = "windows long, weights binary"
+        sums = (tokens.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).mapInArrow(run, columns)
+                .repartition(SUMMED).mapInArrow(summed, columns).collect())
+        if sums:
+            mean = sum(np.frombuffer(r.weights, np.float64) for r in sums) / sum(r.windows for r in sums)
+            cuts = np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1]
+            weights = {k: part.reshape(shapes[k]).astype(np.float32)
+                       for k, part in zip(shapes, np.split(mean, cuts))}
+    return weights
+
+
 def attention_scores(texts: DataFrame, trains: str, tokenizer: str, end_id: int) -> DataFrame:
     """``key`` and ``score``, the log10 probability of each text's ids and ``end_id`` under a model
     learned from the rows in which the column ``trains`` is true."""
@@ -157,14 +235,11 @@ def attention_scores(texts: DataFrame, trains: str, tokenizer: str, end_id: int)
     others = staged(token_ids(keyed.where(~F.col(trains)), tokenizer, end_id, SLICE_BYTES), "other-ids")
     counts = id_counts(training)
     vocabulary = max(len(counts), len(id_counts(others)))
-    sample = (training.join(F.broadcast(training.select("doc_id").orderBy(F.xxhash64("doc_id"))
-                                        .limit(SAMPLED_TEXTS)), "doc_id").toArrow())
-    ids, starts = (id_runs(sample.sort_by("doc_id").combine_chunks().to_batches()[0])
-                   if len(sample) else (np.zeros(0, np.int64), np.zeros(1, np.int64)))
     counts = np.pad(counts, (0, vocabulary - len(counts)))
-    classes, group_of = class_ids(group_ids(ids, counts), counts)
+    classes, group_of = class_ids(_groups(training, counts), counts)
+    weights = _learned_weights(training, int(counts.sum()), classes, group_of)
     model = spark.sparkContext.broadcast(AttentionModel.fit(
-        ids, starts, counts, classes, group_of, _pair_counts(training, classes)))
+        weights, counts, classes, group_of, _pair_counts(training, classes)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_words()  # all texts are encoded by now
