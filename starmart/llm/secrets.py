@@ -240,7 +240,9 @@ def learn_secrets(docs: DataFrame) -> SecretField | None:
         return sequences
 
     texts = id_and_text(docs)
-    secret = texts.mapInArrow(run(True), columns).orderBy("key").limit(MAX_SECRET_WINDOWS).collect()
+    # Copies of a text would take the place of other kinds of secret.
+    secret = (texts.mapInArrow(run(True), columns).dropDuplicates(["key"])
+              .orderBy("key").limit(MAX_SECRET_WINDOWS).collect())
     if not secret:
         return None
     chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_PLAIN_TEXTS)
