@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (
     bpe, decontamination, fingerprints, language_model, near_duplicates, quality, resharding, secrets,
-    token_counts, token_files,
+    token_counts, token_files, url_filters,
 )
 from starmart.llm.texts import documents
 from starmart.llm.word_ids import tokenizer_path
@@ -26,6 +26,12 @@ SEARCH_BITS, SEARCH_EVERY = 20, 50
 SHARDS = 8
 # Edits that a leaked benchmark item may have, per character.
 EDIT_SHARE = 0.08
+# Sites of known use (verdict, host, path), and words in the hosts of other pages that are rarely of any.
+SITES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+         ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+BLOCKED_WORDS = ["adult", "bet", "bets", "betting", "casino", "escort", "essay-mill", "free-download", "gambling",
+                 "jackpot", "lottery", "payday-loan", "pharmacy", "pills", "poker", "porn", "replica", "slots",
+                 "spam", "torrent", "viagra", "warez", "xxx"]
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -107,3 +113,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Word-count and attention-model scores of every text, learned from four fifths of them."""
     return language_model.document_scores(documents(spark, folder),
                                           tokenizer_path("word_bpe_49k.json"), end_id=2)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to use each page, by the longest site rule that fits its URL, else by words in its host."""
+    rules = url_filters.site_rules(spark, SITES).union(
+        url_filters.word_rules(spark, [("block", words) for words in BLOCKED_WORDS]))
+    found = url_filters.judged(read_table(spark, folder, "pages"), rules)
+    return found.select("page_id", "host", "path", F.when(F.col("is_site"), F.col("rule")).alias("rule"), "verdict",
+                        F.when(~F.col("is_site"), F.col("rule")).alias("blocked_word"))
