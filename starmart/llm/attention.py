@@ -147,9 +147,11 @@ def trained(weights: dict[str, np.ndarray], texts: Iterable[tuple[np.ndarray, np
     ``texts`` gives the classes of several texts in a row and where each begins and ends.
     """
     rng = np.random.default_rng(7)
-    weights = {k: w.copy() for k, w in weights.items()}
-    moment = {k: np.zeros_like(w) for k, w in weights.items()}
-    spread = {k: np.zeros_like(w) for k, w in weights.items()}
+    # All weights lie in one array, which the steps change at once.
+    flat = np.concatenate([w.ravel() for w in weights.values()])
+    cuts = np.cumsum([w.size for w in weights.values()])[:-1]
+    weights = {k: part.reshape(w.shape) for (k, w), part in zip(weights.items(), np.split(flat, cuts))}
+    moment, spread = np.zeros_like(flat), np.zeros_like(flat)
     step = windows = 0
     for classes, starts in texts:
         inputs, targets, scored = _windows(classes, starts)[:3]
@@ -158,12 +160,18 @@ def trained(weights: dict[str, np.ndarray], texts: Iterable[tuple[np.ndarray, np
         for _ in range(repeats if len(inputs) else 0):
             for chosen in np.array_split(rng.permutation(len(inputs)), -(-len(inputs) // BATCH)):
                 step += 1
-                gradient = _gradient(weights, inputs[chosen], targets[chosen], scored[chosen])
-                for k, g in gradient.items():
-                    moment[k] += 0.1 * (g - moment[k])
-                    spread[k] += 0.01 * (g * g - spread[k])
-                    weights[k] -= rate * (moment[k] / (1 - 0.9 ** step)) / (
-                        np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-8)
+                found = _gradient(weights, inputs[chosen], targets[chosen], scored[chosen])
+                gradient = np.concatenate([found[k].ravel() for k in weights])
+                moment += np.float32(0.1) * (gradient - moment)
+                gradient *= gradient
+                gradient -= spread
+                gradient *= np.float32(0.01)
+                spread += gradient
+                change = np.sqrt(spread * np.float32(1 / (1 - 0.99 ** step)))
+                change += np.float32(1e-8)
+                np.divide(moment, change, out=change)
+                change *= np.float32(rate / (1 - 0.9 ** step))
+                flat -= change
     return weights, windows
 
 
@@ -247,8 +255,8 @@ def _gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
               ) -> dict[str, np.ndarray]:
     """Gradient of the mean cross-entropy over scored places."""
     x, query, key, value, attention, gathered, logits = _forward(w, inputs)
-    error = np.exp(logits - logits.max(axis=2, keepdims=True))
-    error /= error.sum(axis=2, keepdims=True)
+    error = np.exp(logits, out=logits)
+    error /= (error @ np.ones(GROUPS, np.float32))[..., None]
     np.put_along_axis(error, targets[..., None], np.take_along_axis(
         error, targets[..., None], axis=2) - 1, axis=2)
     error *= (scored / max(1, scored.sum()))[..., None].astype(np.float32)
@@ -258,17 +266,19 @@ def _gradient(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
     used, firsts = np.unique(inputs.ravel()[order], return_index=True)
     out = {"out": gathered.reshape(-1, WIDTH).T @ flat, "direct": np.zeros_like(w["direct"])}
     out["direct"][used] = np.add.reduceat(flat[order], firsts)
-    of_gathered = error @ w["out"].T
+    of_gathered = (flat @ w["out"].T).reshape(x.shape)
     of_value = attention.transpose(0, 2, 1) @ of_gathered
     of_attention = of_gathered @ value.transpose(0, 2, 1)
-    of_scores = attention * (of_attention - (of_attention * attention).sum(axis=2, keepdims=True))
+    of_attention *= attention
+    of_scores = of_attention - attention * (of_attention @ np.ones(WINDOW, np.float32))[..., None]
     # The query was scaled before it met the keys.
     of_query, of_key = of_scores @ key, of_scores.transpose(0, 2, 1) @ query
     of_query *= np.float32(WIDTH ** -0.5)
     of_x = np.zeros_like(x)
     for name, change in (("query", of_query), ("key", of_key), ("value", of_value)):
-        out[name] = x.reshape(-1, WIDTH).T @ change.reshape(-1, WIDTH)
-        of_x += change @ w[name].T
+        change = change.reshape(-1, WIDTH)
+        out[name] = x.reshape(-1, WIDTH).T @ change
+        of_x += (change @ w[name].T).reshape(x.shape)
     out["place"] = of_x.sum(axis=0)
     out["token"] = np.zeros_like(w["token"])
     out["token"][used] = np.add.reduceat(of_x.reshape(-1, WIDTH)[order], firsts)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.attention import (
-    BATCH, CLASSES, COLUMNS, RATE, STEPS, WINDOW, AttentionModel, class_ids, class_pairs, first_weights,
+    BATCH, CLASSES, RATE, STEPS, WINDOW, AttentionModel, class_ids, class_pairs, first_weights,
     group_ids, neighbour_codes, profile_columns, trained,
 )
 from starmart.llm.quality import held_out
@@ -29,8 +29,8 @@ from starmart.llm.token_files import forget_words, id_counts, id_runs, token_ids
 SHARED_WORDS = 1_000_000
 # Rounds in which the network learns, each from its own part of the training documents.
 ROUNDS = 4
-# Tasks that add up the weights of a round, and tokens whose neighbours one task counts.
-SUMMED, COUNTED = 16, 50_000_000
+# Tasks that add up the weights of a round, and neighbours that a task counts at once.
+SUMMED, CODES = 16, 4_000_000
 # Text a worker holds in work arrays at once, beside the counts and the model.
 SLICE_BYTES = 2_000_000
 # Texts of one scoring or training step.
@@ -156,26 +156,29 @@ def _pair_counts(tokens: DataFrame, classes: np.ndarray) -> np.ndarray:
 def _groups(tokens: DataFrame, counts: np.ndarray) -> np.ndarray:
     """Group of every id by its neighbours in all rows of ``tokens``.
 
-    A task counts in one table, whose size the vocabulary sets, as it does that of the result.
+    Tasks add up the pairs of ``CODES`` neighbours at a time, and Spark adds up the rest.
     """
-    spark = tokens.sparkSession
-    shared = spark.sparkContext.broadcast(profile_columns(counts))
+    shared = tokens.sparkSession.sparkContext.broadcast(profile_columns(counts))
+
+    def summed(codes: list[np.ndarray]) -> pa.RecordBatch:
+        seen, times = np.unique(np.concatenate(codes), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times)], ["code", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_words()  # all texts are encoded by now
-        total = np.zeros(len(shared.value) * COLUMNS, np.int32)
+        held: list[np.ndarray] = []
         for batch in batches:
             for i in range(0, batch.num_rows, SCORED_TEXTS):
-                np.add.at(total, neighbour_codes(*id_runs(batch.slice(i, SCORED_TEXTS)), shared.value), 1)
-        for i in range(0, len(total), 1 << 20):
-            part = total[i:i + (1 << 20)]
-            seen = np.flatnonzero(part)
-            yield pa.RecordBatch.from_arrays([pa.array((seen + i).astype(np.int32)), pa.array(part[seen])],
-                                             ["code", "n"])
-
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(counts.sum() / COUNTED))
-    found = (tokens.coalesce(tasks).mapInArrow(run, "code int, n int").groupBy("code")
-             .agg(F.sum("n").cast("float").alias("n")).toArrow())
+                part = id_runs(batch.slice(i, SCORED_TEXTS))
+                held.append(neighbour_codes(*part, shared.value).astype(np.int32))
+                if sum(map(len, held)) >= CODES:
+                    yield summed(held)
+                    held = []
+        if held:
+            yield summed(held)
+
+    found = tokens.mapInArrow(run, "code int, n long").groupBy("code").agg(
+        F.sum("n").cast("float").alias("n")).toArrow()
     return group_ids(found["code"].to_numpy(), found["n"].to_numpy(), counts)
 
 
