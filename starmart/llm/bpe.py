@@ -31,7 +31,7 @@ NONE = np.iinfo(np.int64).max
 # Tree nodes of the words merged together.
 MAX_NODES = 1_000_000
 # Text and distinct words held by a worker, which keeps the words between tasks.
-ENCODED_BYTES, KEPT_WORDS = 3_000_000, 500_000
+ENCODED_BYTES, KEPT_WORDS = 1_500_000, 500_000
 
 
 class PairRanks:

@@ -11,15 +11,17 @@ Letters A to Z are compared in lower case, and tabs and line breaks as spaces.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import id_and_text, slices
+from starmart.llm.texts import id_and_text, kept_rows, slices
 
 # Characters of items that go over the documents together; larger sets take several passes.
 ITEM_CHARS = 2_000_000
@@ -111,6 +113,15 @@ def _batches_of_items(rows: Iterable, limit: int) -> Iterator[list[tuple[int, st
         yield held
 
 
+def _shared_items(benchmark: DataFrame, item_chars: int) -> Iterator[Broadcast]:
+    """Ids and plain texts of all items, in parts of about ``item_chars`` characters."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("length(text) > 0")
+    for held in _batches_of_items(items.toLocalIterator(), item_chars):
+        texts = plain(pa.array([text for _, text in held], pa.string())).to_pylist()
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            [(item_id, text) for (item_id, _), text in zip(held, texts)])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float,
                       item_chars: int = ITEM_CHARS) -> DataFrame:
     """One row per document and benchmark item that it holds: ``doc_id``, ``item_id``, ``edits`` of
@@ -121,12 +132,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float,
     Repeated documents and items are reported each, nulls in ids included.
     """
     columns = "doc_id long, item_id long, edits int, end_char long"
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("length(text) > 0")
     found = docs.sparkSession.createDataFrame([], columns)
-    for held in _batches_of_items(items.toLocalIterator(), item_chars):
-        texts = plain(pa.array([text for _, text in held], pa.string())).to_pylist()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            [(item_id, text) for (item_id, _), text in zip(held, texts)])
+    for shared in _shared_items(benchmark, item_chars):
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             matcher = ItemMatcher(shared.value, edit_share)
@@ -145,7 +152,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float,
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; rows with a null ``doc_id`` stay."""
-    leaks = benchmark_matches(docs, benchmark, edit_share).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float,
+                  item_chars: int = ITEM_CHARS) -> DataFrame:
+    """``docs`` without the rows whose own text holds a benchmark item, whatever their ``doc_id``."""
+    for shared in _shared_items(benchmark, item_chars):
+
+        def prepare(shared=shared) -> Callable[[pa.Array], np.ndarray]:
+            matcher = ItemMatcher(shared.value, edit_share)
+            return lambda texts: np.array(
+                [next(matcher.find(text), None) is None for text in plain(texts).to_pylist()], bool)
+
+        docs = kept_rows(docs, prepare)
+    return docs

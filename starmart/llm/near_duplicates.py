@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.bits import bit_votes
 from starmart.llm.buckets import bucket_lists
 from starmart.llm.components import connected_components
-from starmart.llm.texts import id_and_text, slices, staged
+from starmart.llm.texts import LOWEST_ID, id_and_text, slices, staged
 
 BITS = 64
 SEED = 42
@@ -54,7 +54,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and its 64-bit ``fingerprint`` as a long."""
+    """``doc_id``, a hash of the text as ``text_key``, and its 64-bit ``fingerprint`` as a long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,10 +62,11 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
                 found = np.array([fingerprint(t.as_buffer().to_pybytes(), shingle)
                                   for t in part.column("text")], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(found.view(np.int64))],
-                    ["doc_id", "fingerprint"])
+                    [part.column("doc_id"), part.column("text_key"), pa.array(found.view(np.int64))],
+                    ["doc_id", "text_key", "fingerprint"])
 
-    return id_and_text(docs).mapInArrow(run, "doc_id long, fingerprint long")
+    return id_and_text(docs).withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        run, "doc_id long, text_key long, fingerprint long")
 
 
 def segment_balls(radius: int, segments: int) -> list[tuple[int, int, np.ndarray]]:
@@ -164,6 +165,21 @@ def linked_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
         lambda batches: _links(batches, radius), "a long, b long")
 
 
+def _linked(docs: DataFrame, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all rows, and per distinct fingerprint the first row ``first`` of its component.
+
+    Rows are in order of ``doc_id``, nulls last, then ``text_key``.
+    """
+    found = staged(fingerprints(docs, shingle), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    groups = staged(found.groupBy("fingerprint").agg(F.min(row).alias("first")), "groups")
+    roots = connected_components(linked_fingerprints(groups.select("fingerprint"), radius))
+    groups = groups.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = groups.groupBy("root").agg(F.min("first").alias("first"))
+    return found, groups.select("fingerprint", "root").join(smallest, "root").drop("root")
+
+
 def duplicate_components(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -172,23 +188,24 @@ def duplicate_components(docs: DataFrame, shingle: int, radius: int) -> DataFram
     and are linked like any others.  Repeated rows stay; a component whose ids are all null has a
     null ``component_id``.  Other columns are ignored.
     """
-    found = staged(fingerprints(docs, shingle), "fingerprints")
-    groups = staged(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "groups")
-    roots = connected_components(linked_fingerprints(groups.select("fingerprint"), radius))
-    groups = groups.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "root").select("fingerprint", "component_id")
-    return found.join(named, "fingerprint").select(
+    found, groups = _linked(docs, shingle, radius)
+    return found.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        "component_id")
+        F.col("first.doc_id").alias("component_id"))
 
 
 def without_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """``docs`` with one document, the one of smallest ``doc_id``, of each component.
+    """``docs`` with one row of each component: that of the smallest ``doc_id``, nulls last.
 
-    Rows with a null ``doc_id`` can't be told apart and stay, as do repeats of a kept ``doc_id``.
+    Rows with the same ``doc_id`` are told apart by their texts, and of equal rows one stays.
     """
-    found = duplicate_components(docs, shingle, radius)
-    dropped = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    found, groups = _linked(docs, shingle, radius)
+    names = ["row_id", "row_text"]
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID)).alias(names[0])]
+    first = groups.select("first.*").distinct().select(*key, F.col("text_key").alias(names[1]))
+    first = staged(found.select(*key, F.col("text_key").alias(names[1])).join(first, names)
+                   .groupBy(names).agg(F.count(F.lit(1)).alias("row_copies")), "first-rows")
+    keyed = docs.select("*", *key, F.xxhash64(F.coalesce("text", F.lit(""))).alias(names[1]))
+    once = keyed.join(first.where("row_copies = 1").hint("shuffle_hash"), names, "left_semi")
+    again = keyed.join(first.where("row_copies > 1"), names, "left_semi").dropDuplicates(names)
+    return once.union(again).drop(*names)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import id_and_text, slices, words_of
+from starmart.llm.texts import id_and_text, kept_rows, slices, words_of
 
 TERMS = 1024
 DIMENSIONS = 48
@@ -27,7 +27,7 @@ NEIGHBOURS = 25
 # 200 bytes each.
 MAX_LABELLED = 8192
 # Documents compared with all labelled ones at once.
-BLOCK = 512
+BLOCK = 128
 
 FORMS = ((re.compile(r"[^\W\d_a-zß-öø-ÿ]+"), "A"), (re.compile(r"[^\W\d_A]+"), "a"),
          (re.compile(r"\d+"), "0"), (re.compile(r"(.)\1+"), r"\1\1"))
@@ -151,6 +151,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those whose score is under 0.5; rows with a null ``doc_id`` stay."""
-    rejected = quality_scores(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose own text scores under 0.5, whatever their ``doc_id``."""
+    votes = docs.sparkSession.sparkContext.broadcast(fit_votes(docs, labels))
+    return kept_rows(docs, lambda: lambda texts: votes.value.score(term_counts(texts)) >= 0.5)

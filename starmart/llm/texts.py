@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from starmart.sources.tables import read_table
 
 # Text held in work arrays at once; a longer single text forms a slice of its own.
 SLICE_BYTES = 8_000_000
+# The same where whole rows are held beside it.
+FILTERED_BYTES = 2_000_000
 # Stands for a null id where ids are put in order.
 LOWEST_ID = -(1 << 63)
 
@@ -63,6 +65,22 @@ def slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.R
         start = stop
 
 
+def kept_rows(docs: DataFrame, prepare: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """The rows of ``docs`` whose texts pass; a null text counts as empty.
+
+    Each task calls ``prepare`` for the function that tells which texts pass.  Rows are judged where
+    they are read, so no text is shuffled.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = prepare()
+        for batch in batches:
+            for part in slices(batch, FILTERED_BYTES):
+                yield part.filter(pa.array(keep(pc.fill_null(part.column("text"), ""))))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces between ASCII white space, text after text, and the start of each text's pieces.
 
