@@ -1,7 +1,8 @@
 """Prepare a corpus for training: filter, deduplicate, decontaminate, mask secrets and tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-side tables (``labels``, ``benchmark``).  All but the last return the columns of ``documents``.
+side tables (``labels``, ``benchmark``).  All but the last return the columns of ``documents``.  Every
+row is judged by its own text, also if its ``doc_id`` is null or repeated.
 """
 
 from __future__ import annotations
