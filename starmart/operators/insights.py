@@ -13,20 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 
+EXACT = "decimal(24,4)"
+
+
 def _exact(c: str) -> Column:
     # Sums of doubles depend on the order of rows; sums of decimals don't, so equal totals tie and
     # amounts that cancel out leave 0.
-    return F.sum(F.col(c).try_cast("decimal(24,4)"))
+    return F.sum(F.col(c).try_cast(EXACT))
+
+
+def _beyond(c: str) -> Column:
+    """Sum of the amounts that a decimal can't hold, which have no cents anyway."""
+    return F.sum(F.when(F.col(c).try_cast(EXACT).isNull(), F.col(c)))
 
 
 def revenue_sum(c: str = "net_amount") -> Column:
     """Exact sum that skips nulls and is 0 when every value is null."""
-    return F.coalesce(_exact(c).cast("double"), F.lit(0.0))
+    return F.coalesce(_exact(c).cast("double"), F.lit(0.0)) + F.coalesce(_beyond(c), F.lit(0.0))
 
 
 def total_over(c: str, window: WindowSpec) -> Column:
     """Exact total of ``c`` over a window."""
-    return _exact(c).over(window).cast("double")
+    exact, beyond = _exact(c).over(window).cast("double"), _beyond(c).over(window)
+    return F.coalesce(exact + beyond, exact, beyond)
 
 
 def orders_count() -> Column:
@@ -55,12 +64,11 @@ def dashboard_cube(orders: DataFrame) -> DataFrame:
     """
     dims = ["month", "sales_channel", "region", "category"]
     per = orders.groupBy(month_start(F.col("date_id")).alias("month"), *dims[1:], "customer_id").agg(
-        orders_count().alias("orders"), _exact("gross_amount").alias("gross"),
-        _exact("net_amount").alias("net"))
+        orders_count().alias("orders"), revenue_sum("gross_amount").alias("gross"),
+        revenue_sum("net_amount").alias("net"))
     return per.cube(*dims).agg(
         F.sum("orders").alias("orders"), F.countDistinct("customer_id").alias("customers"),
-        F.coalesce(F.sum("gross").cast("double"), F.lit(0.0)).alias("gross_revenue"),
-        F.coalesce(F.sum("net").cast("double"), F.lit(0.0)).alias("net_revenue"))
+        revenue_sum("gross").alias("gross_revenue"), revenue_sum("net").alias("net_revenue"))
 
 
 def discount_volume_response(orders: DataFrame) -> DataFrame:
@@ -70,10 +78,10 @@ def discount_volume_response(orders: DataFrame) -> DataFrame:
     nothing to compare with and are left out.
     """
     priced = orders.where(F.col("net_amount").isNotNull())
-    sums = [orders_count().alias("n"), F.sum("quantity").alias("units"), _exact("net_amount").alias("net")]
+    sums = [orders_count().alias("n"), F.sum("quantity").alias("units"), revenue_sum().alias("net")]
     base = priced.where(F.col("discount_pct") == 0).groupBy("product_id").agg(*sums).select(
         "product_id", (F.col("units") / F.col("n")).alias("base_units"),
-        (F.col("net").cast("double") / F.col("n")).alias("base_net"))
+        (F.col("net") / F.col("n")).alias("base_net"))
     sold = priced.where(F.col("discount_pct") > 0).groupBy("category", "discount_pct", "product_id").agg(*sums)
     n = F.sum("n")
     per = sold.join(base, "product_id").groupBy("category", "discount_pct").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from starmart.plans.sales_sql import TIMESTAMP_PATTERN_SQL, checked_sales_cte
+from starmart.plans.sales_sql import EVERY_ROW_CTE, TIMESTAMP_PATTERN_SQL, checked_sales_cte
 from starmart.plans.star_sql import with_star
 
 _LATENESS = f"""
@@ -70,3 +70,49 @@ FROM (SELECT order_id, 'target' AS origin, src_pos, customer_id, date_id, quanti
       SELECT order_id, 'source', src_pos, customer_id, date_id, quantity, net_amount FROM s_orders
       WHERE order_id NOT IN (SELECT order_id FROM t_orders)) m
 JOIN sales_raw r USING (src_pos)"""
+
+# A star keeps the numbers of its committed part; what only new orders have is numbered on from there.
+_KEYS = {"region": "region", "rep": "sales_rep", "channel": "sales_channel, payment_method"}
+
+
+def _numbered(name: str, columns: str) -> str:
+    return f"""
+t_{name} AS (SELECT *, row_number() OVER (ORDER BY {columns}) AS {name}_key
+             FROM (SELECT DISTINCT {columns} FROM t_orders)),
+{name}_keys AS (
+  SELECT * FROM t_{name} UNION ALL
+  SELECT *, row_number() OVER (ORDER BY {columns}) + (SELECT coalesce(max({name}_key), 0) FROM t_{name})
+  FROM (SELECT DISTINCT {columns} FROM added EXCEPT SELECT {columns} FROM t_{name}))"""
+
+
+INCREMENTAL_STAR_LOAD_SQL = f"""
+WITH {_prefixed_chain("t_", _COMMITTED)},
+{_prefixed_chain("s_", _PENDING)},
+added AS (SELECT * FROM s_orders WHERE order_id NOT IN (SELECT order_id FROM t_orders)),
+every AS (SELECT *, false AS is_new FROM t_orders UNION ALL SELECT *, true FROM added),
+{",".join(_numbered(name, columns) for name, columns in _KEYS.items())},
+states AS (
+  SELECT customer_id, customer_segment, is_new, CAST(last_purchase_date AS DATE) AS last_day FROM every
+  QUALIFY row_number() OVER (PARTITION BY customer_id, is_new ORDER BY last_purchase_date DESC, src_pos) = 1),
+customers AS (SELECT customer_id, customer_segment FROM states
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_day DESC, is_new DESC) = 1),
+products AS (SELECT product_id, brand FROM every
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY is_new, src_pos) = 1)
+SELECT o.order_id, o.is_new, o.customer_id, c.customer_segment, o.product_id, p.brand, h.channel_key, r.rep_key,
+       g.region_key, o.date_id, o.quantity, o.net_amount
+FROM every o JOIN customers c USING (customer_id) JOIN products p USING (product_id)
+JOIN channel_keys h USING (sales_channel, payment_method) JOIN rep_keys r USING (sales_rep)
+JOIN region_keys g USING (region)"""
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH {EVERY_ROW_CTE},
+months AS (SELECT unnest(generate_series(date_trunc('month', min(ingest_ts)), date_trunc('month', max(ingest_ts)),
+                                         INTERVAL 1 MONTH)) AS k FROM sales_raw),
+known_rows AS (SELECT k, min(src_pos) AS src_pos FROM months JOIN sales_n ON ingest_ts < k + INTERVAL 1 MONTH
+               GROUP BY k, order_id),
+known AS (SELECT CAST(date_trunc('month', date_id) AS DATE) AS order_month, CAST(k AS DATE) AS known_month,
+                 count(*) AS orders, coalesce(sum(CAST(net_amount AS DECIMAL(38, 2))), 0) AS revenue
+          FROM known_rows JOIN orders USING (src_pos) GROUP BY ALL)
+SELECT a.order_month, a.known_month, a.orders, a.revenue, a.revenue - b.revenue
+FROM known a LEFT JOIN known b
+  ON b.order_month = a.order_month AND b.known_month = a.known_month - INTERVAL 1 MONTH"""

@@ -72,17 +72,61 @@ def unified_records(raw: DataFrame, records: DataFrame) -> DataFrame:
     return drops.unionByName(feeds)
 
 
+SOURCE = ["source", "src_pos", "file_name", "line"]
+
+
+def load_unified(spark: SparkSession, raw: DataFrame, feed_lines: DataFrame, root: str) -> DataFrame:
+    """Deduplicate and check the records of both sources, and write all that are kept in one pass.
+
+    The table, which is returned, is partitioned by ``is_valid``; rejected records also have their broken
+    rules and raw values.
+    """
+    both = unified_records(raw, feed.ingest_feed_lines(feed_lines).records)
+    kept = both.join(first_positions(both, "order_id", "_order").select("_order"), "_order")
+    checked = quality.check(kept.withColumn("raw", F.struct(*FIELDS)), keep=[*SOURCE, "raw"])
+    is_valid = F.size("errors") == 0
+    store = VersionedTables(spark, root)
+    store.publish({"records": checked.withColumn("raw", F.when(~is_valid, F.col("raw")))
+                   .withColumn("line", F.col("line").cast("int")).withColumn("is_valid", is_valid)},
+                  ["records"], partition_by={"records": ["is_valid"]})
+    return store.read("records").withColumn("is_valid", F.col("is_valid").cast("boolean"))
+
+
+def _unified(spark: SparkSession, folder: str) -> DataFrame:
+    root = default_root(spark, f"unified/{uuid.uuid4().hex}")
+    return load_unified(spark, sales_raw(spark, folder), _feed_lines(spark, folder), root)
+
+
 def unified_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Sales drops and partner feed as one deduplicated, validated order table."""
-    records = feed.ingest_feed_lines(_feed_lines(spark, folder)).records
-    both = unified_records(sales_raw(spark, folder), records)
-    firsts = first_positions(both, "order_id", "_order").select("_order")
-    kept = both.join(firsts, "_order")
-    typed = quality.check(kept, keep=["source", "src_pos", "file_name", "line"])
-    valid = typed.where(F.size("errors") == 0)
-    return valid.select("source", "src_pos", "file_name", F.col("line").cast("int"), "order_id",
-                        "customer_id", "order_date", "quantity", "unit_price", "discount_pct",
-                        "region")
+    return _unified(spark, folder).where("is_valid").select(
+        *SOURCE, "order_id", "customer_id", "order_date", "quantity", "unit_price", "discount_pct", "region")
+
+
+def unified_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of either source that were kept but break a rule, with all the rules they break."""
+    return _unified(spark, folder).where("NOT is_valid").select(*SOURCE, "order_id", "errors")
+
+
+def dedup_audit_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the records of each source: valid, rejected, or dropped as duplicates."""
+    both = unified_records(sales_raw(spark, folder), feed.ingest_feed_lines(_feed_lines(spark, folder)).records)
+    groups = both.groupBy(normalize(F.col("order_id"))).agg(
+        F.count_if(F.col("source") == "drop").alias("drop"), F.count_if(F.col("source") == "feed").alias("feed"),
+        (F.min("_order")["source"] == 0).alias("keeps_drop"))
+    keeps = {"drop": F.col("keeps_drop"), "feed": ~F.col("keeps_drop")}
+
+    def total(rows, when):
+        return F.coalesce(F.sum(F.when(when, rows)), F.lit(0)).cast("bigint")
+
+    counted = groups.agg(*(F.struct(
+        F.lit(source).alias("source"), total(F.col(source), F.lit(True)).alias("records"),
+        total(F.col(source) - 1, own).alias("dropped_same_source"),
+        total(F.col(source), ~own).alias("dropped_other_source")).alias(source) for source, own in keeps.items()))
+    judged = _unified(spark, folder).groupBy("source").agg(
+        F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("rejected"))
+    return counted.select(F.inline(F.array(*keeps))).join(judged, "source", "left").fillna(0).select(
+        "source", "records", "valid", "rejected", "dropped_same_source", "dropped_other_source")
 
 
 def load_feed(spark: SparkSession, feed_lines: DataFrame, target_root: str) -> dict[str, int]:

@@ -2,9 +2,9 @@
 
 The ledger is append-only Parquet: an attempt is written as ``running`` before its files are
 loaded and again with its final status afterwards, so a job that stops half-way leaves a visible
-``running`` attempt and its files stay pending.  Loading merges the pending files' valid orders into
-the fact insert-only by order id; files already committed are never read again, and a rerun with no
-pending files changes nothing.
+``running`` attempt and its files stay pending.  Loading adds the pending files' valid orders that the
+fact doesn't have yet as new files beside the stored ones; drop files already committed are never read
+again, and a rerun with no pending files changes nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import arrivals, quality
 from starmart.operators.star import with_amounts
-from starmart.plans.warehouse import VersionedTables
+from starmart.plans.appended import AppendedTables
 
 LEDGER_SCHEMA = ("attempt_id bigint, src_file string, started_at timestamp_ntz, "
                  "finished_at timestamp_ntz, status string")
@@ -74,28 +74,26 @@ def load_pending(spark: SparkSession, raw: DataFrame, ledger: LoadLedger, fact_r
     The first load starts the fact from the files the ledger already marks committed.  Returns the
     fact as it stands afterwards.
     """
-    fact = VersionedTables(spark, fact_root)
-    pending = [r["src_file"] for r in
-               arrivals.pending_files(raw, ledger.read()).select("src_file").collect()]
+    fact = AppendedTables(spark, fact_root)
     src_file = raw.select("src_pos", "src_file")
-    if fact.current() is None:
+
+    def orders(rows: DataFrame, origin: str) -> DataFrame:
+        return with_amounts(quality.clean_sales(rows)).join(src_file, "src_pos").withColumn(
+            "origin", F.lit(origin)).select(*FACT_COLUMNS)
+
+    if not fact.version():
         done = raw.join(arrivals.committed_files(ledger.read()), "src_file", "left_semi")
-        target = with_amounts(quality.clean_sales(done)).join(src_file, "src_pos").withColumn(
-            "origin", F.lit("target")).select(*FACT_COLUMNS)
-        if not pending:
-            fact.publish({"fact_orders": target}, ["fact_orders"])
-    else:
-        target = fact.read("fact_orders")
+        fact.commit({"fact_orders": orders(done, "target")})
+    files = arrivals.pending_files(raw, ledger.read()).select("src_file")
+    pending = [r["src_file"] for r in files.collect()]
     if not pending:
         return fact.read("fact_orders")
     started = dt.datetime.now()
     ids = ledger.start(pending)
     try:
-        new_rows = raw.where(F.col("src_file").isin(pending))
-        source = with_amounts(quality.clean_sales(new_rows)).join(src_file, "src_pos").withColumn(
-            "origin", F.lit("source")).select(*FACT_COLUMNS)
-        fresh = source.join(target.select("order_id"), "order_id", "left_anti")
-        fact.publish({"fact_orders": target.unionByName(fresh)}, ["fact_orders"])
+        source = orders(raw.join(files, "src_file", "left_semi"), "source")
+        stored = fact.read("fact_orders").select("order_id")
+        fact.commit({"fact_orders": source.join(stored, "order_id", "left_anti").select(*FACT_COLUMNS)})
     except Exception:
         ledger.finish(ids, pending, "failed", started)
         raise

@@ -80,6 +80,11 @@ orders AS (
 
 CHECKED_SALES_CTE = checked_sales_cte()
 
+# The same chain with every row judged alone, copies of an order included.
+EVERY_ROW_CTE = CHECKED_SALES_CTE.replace(
+    "SELECT min(src_pos) AS src_pos, count(*) AS copies FROM sales_n GROUP BY order_id",
+    "SELECT src_pos, 1 AS copies FROM sales_n")
+
 
 def with_checked_sales(select: str) -> str:
     """A full statement: the checked-sales CTE chain followed by ``select``."""
@@ -125,3 +130,14 @@ COERCE_CONTRACT_SQL = with_checked_sales(
                 for f in FIELDS if f not in TEXT_FIELDS)
     + "], lambda e: e IS NOT NULL)) AS failed FROM typed"
 )
+
+RESENT_ORDER_CHANGES_SQL = f"""
+WITH {EVERY_ROW_CTE},
+kept_rows AS (SELECT order_id, min(src_pos) AS kept_src_pos FROM sales_n WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT * FROM (
+  SELECT c.src_pos, c.order_id, f.kept_src_pos, list_sort(list_filter([
+      {", ".join(f"CASE WHEN c.{f} IS DISTINCT FROM k.{f} THEN '{f}' END" for f in FIELDS)}
+    ], lambda e: e IS NOT NULL)) AS changed_fields, len(k.errors) = 0 AS kept_valid, len(c.errors) = 0 AS copy_valid
+  FROM checked c JOIN kept_rows f USING (order_id) JOIN checked k ON k.src_pos = f.kept_src_pos
+  WHERE c.src_pos != f.kept_src_pos)
+WHERE len(changed_fields) > 0"""

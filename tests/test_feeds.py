@@ -6,6 +6,7 @@ import csv
 
 from starmart.contract import FIELDS, NA_TOKENS
 from starmart.plans import feeds
+from tests.test_functions import BASE, rows_df
 
 
 def _python_parse(spark, folder):
@@ -48,3 +49,32 @@ def test_unified_ingest_keeps_drop_rows_first(spark, sf001):
     shared = {r["order_id"] for r in both.collect()}
     fed = {r["order_id"] for r in unified.where("source = 'feed'").collect()}
     assert not (shared & fed)
+
+
+def test_every_unified_record_is_accounted_for(spark, sf001):
+    valid = feeds.unified_sales_ingest(spark, sf001).groupBy("source").count().collect()
+    rejects = feeds.unified_rejects(spark, sf001).collect()
+    audit = {r.source: r for r in feeds.dedup_audit_by_source(spark, sf001).collect()}
+    assert set(audit) == {"drop", "feed"} and audit["drop"].dropped_other_source == 0
+    assert audit["drop"].records == spark.read.parquet(f"{sf001}/sales_raw.parquet").count()
+    assert audit["feed"].records == feeds.csv_feed_ingest(spark, sf001).count()
+    for source, row in audit.items():
+        assert row.records == row.valid + row.rejected + row.dropped_same_source + row.dropped_other_source
+        assert row.rejected == sum(r.source == source for r in rejects)
+    assert {r["source"]: r["count"] for r in valid} == {s: r.valid for s, r in audit.items()}
+    assert all(r.errors == sorted(set(r.errors)) and r.errors for r in rejects)
+
+
+def test_rejects_of_both_sources_are_stored_with_raw_values(spark, tmp_path):
+    # Made-up records: the second drop row repeats the first, and the feed repeats it with a bad price.
+    drops = rows_df(spark, [{"order_id": "1"}, {"order_id": " 1 "}, {"order_id": "2", "quantity": "0"}])
+    good = [{**BASE, "order_id": "3"}[f] for f in FIELDS]
+    bad = [{**BASE, "order_id": "4", "unit_price": "-1"}[f] for f in FIELDS]
+    copy = [{**BASE, "order_id": "1", "unit_price": "-1"}[f] for f in FIELDS]
+    lines = spark.createDataFrame([("f.csv", i, ",".join(row)) for i, row in enumerate([FIELDS, good, bad, copy])],
+                                  "file_name string, line_no int, line string")
+    got = feeds.load_unified(spark, drops, lines, f"{tmp_path}/unified").collect()
+    assert sorted((r.source, r.order_id, r.is_valid, list(r.errors)) for r in got) == [
+        ("drop", "1", True, []), ("drop", "2", False, ["quantity_not_positive"]),
+        ("feed", "3", True, []), ("feed", "4", False, ["negative:unit_price"])]
+    assert {r.order_id: r.raw and r.raw.unit_price for r in got}["4"] == "-1"
