@@ -47,6 +47,7 @@ STEPS = 60
 CLASSES = {c: "A" if chr(c).isupper() else "a" if chr(c).isalpha() else "0"
            for c in range(0x250) if chr(c).isalnum()}
 RUNS = re.compile(r"(.)\1+")
+NAME = re.compile("password|passwd|secret|token|api_?key")
 KEY = re.compile(r"[\"']?([A-Za-z_]{2,12})[\"']?(?:[:=]|$)")
 
 
@@ -74,7 +75,8 @@ def word_features(word: str, names: frozenset[str]) -> tuple[int, int, int]:
         signs = word.translate(CLASSES)
         runs = RUNS.sub(r"\1", signs)
         shape = runs if len(runs) <= 6 else runs[:3] + "~" + runs[-1]
-        makeup = f"{min(len(word), 48) // 4} {min(signs.count('0'), 12) // 3} {min(len(runs), 24) // 4}"
+        # Coarse, so that keys of another alphabet or length than those learned from are alike.
+        makeup = f"{min(len(word), 24) // 8} {min(signs.count('0'), 4) // 2} {min(len(runs), 12) // 4}"
     name = setting_name(word)
     return tuple(xxhash.xxh32_intdigest(f"{i}{v}") % FEATURES
                  for i, v in enumerate((shape, makeup, name if name in names else "")))
@@ -110,7 +112,7 @@ def file_kind(text: str) -> int:
 @dataclass
 class SecretField:
     """Weights by place (word, the one before, the one after), feature and tag; of tag pairs; and of
-    the file's kind.  ``names`` are the settings that secrets began with."""
+    the file's kind.  ``names`` are the settings that secrets belonged to."""
 
     words: np.ndarray
     steps: np.ndarray
@@ -206,7 +208,9 @@ def _training_rows(text: str, only_secrets: bool) -> Iterator[tuple[list[str], l
     tags, end_of_last = [OUTSIDE] * len(words), 0
     starts = np.array([w[0] for w in words])
     centres = []
-    for start, end, _ in fixed_spans(text):
+    # The value is the secret, not the name of its setting, which may be any other.
+    for start, end in sorted((m.start(group), m.end()) for _, pattern, group, least in KINDS
+                             for m in pattern.finditer(text) if len(m[group]) >= least):
         if start < end_of_last:
             continue
         first = max(0, int(np.searchsorted(starts, start, side="right")) - 1)
@@ -249,13 +253,14 @@ def learn_secrets(docs: DataFrame) -> SecretField | None:
     plain = (texts.join(F.broadcast(chosen.distinct()), "doc_id").mapInArrow(run(False), columns)
              .orderBy("key").limit(MAX_PLAIN_WINDOWS).collect())
     rows = sorted([*secret, *plain], key=lambda r: r.key)
-    names = frozenset(setting_name(word) for row in rows for word, tag in zip(row.words, row.tags)
-                      if tag == BEGIN) - {""}
+    names = frozenset(name for row in secret for name in map(setting_name, row.words) if NAME.search(name))
     features = np.full((len(rows), WINDOW, 3), -1)
     tags = np.full((len(rows), WINDOW), -1)
     for i, row in enumerate(rows):
         if row.words:
-            features[i, :len(row.words)] = [word_features(w, names) for w in row.words]
+            # Half of the sequences hide the names, so that secrets are also known without them.
+            shown = names if row.key % 2 else frozenset()
+            features[i, :len(row.words)] = [word_features(w, shown) for w in row.words]
             tags[i, :len(row.tags)] = row.tags
     field = fit_field(features, tags, np.array([r.kind for r in rows]))
     field.names = names
@@ -310,9 +315,7 @@ def _spans_of(texts: pa.Array, field: SecretField | None) -> list[list[tuple[int
         text = texts[i].as_py()
         out[i] = fixed_spans(text) if fixed[i] else []
         if learned[i]:
-            known = list(out[i])
-            out[i] += [s for s in learned_spans(text, field)
-                       if all(s[1] <= a or s[0] >= b for a, b, _ in known)]
+            out[i] += learned_spans(text, field)
             order = [*(k[0] for k in KINDS), LEARNED]
             out[i].sort(key=lambda s: (s[0], order.index(s[2])))
     return out
@@ -321,8 +324,8 @@ def _spans_of(texts: pa.Array, field: SecretField | None) -> list[list[tuple[int
 def secret_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: start, end (in code points) and kind of every secret of each text.
 
-    Kinds are those of the fixed patterns, which are always reported, and ``learned`` for further
-    ones.  Null and empty texts have none.  Repeated rows and null ids stay; other columns are
+    Kinds are those of the fixed patterns, which are always reported, and ``learned`` for what the field
+    finds, whether or not a pattern matches there too.  Null and empty texts have none.  Repeated rows and null ids stay; other columns are
     ignored.
     """
     field = docs.sparkSession.sparkContext.broadcast(learn_secrets(docs))
