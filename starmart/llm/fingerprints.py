@@ -4,9 +4,10 @@ The terms are pairs of neighbouring words.  Each term's hash votes for or agains
 weight that grows with its length, as long terms are rarer and say more; the signs of the sums are
 the fingerprint.
 
-For the search, fingerprints are cut into segments, and each task indexes its share of them by every
-segment.  Two fingerprints within the radius differ by only a few bits in at least one segment, so
-the index is asked for all values that close to a searched segment; then full distances are checked.
+For the search, fingerprints are cut into two blocks more than the radius.  Two fingerprints within the
+radius then have at least two equal blocks, wherever they differ.  Each task sorts its share of them in one
+table for every two blocks, permuted to the front, and looks up what begins like a searched fingerprint;
+then full distances are checked.
 """
 
 from __future__ import annotations
@@ -31,11 +32,8 @@ BITS = 128
 DOCS_PER_PARTITION = 10_000
 # Terms whose votes are summed at once.
 BLOCK = 1 << 16
-# Segments of the search, and where they begin and end.
-SEGMENTS = 7
-CUTS = [BITS * i // SEGMENTS for i in range(SEGMENTS + 1)]
-# Fingerprints in one task's index, searched ones that every task holds, and those looked up at once.
-INDEXED, SENT, ASKED = 500_000, 4_000_000, 1024
+# Fingerprints in one task's tables, and searched ones that every task holds.
+INDEXED, SENT = 500_000, 1_000_000
 # Distances checked at once, beside those of one more bucket.
 COMPARED = 1_000_000
 
@@ -155,50 +153,50 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
                         "high long, low long"))
 
 
-def _segment(prints: np.ndarray, i: int) -> np.ndarray:
-    """Segment ``i`` of fingerprints given as two halves, the lower bits first."""
-    start, stop = CUTS[i], CUTS[i + 1]
-    if start >= 64:
-        bits = prints[:, 1] >> np.uint64(start - 64)
-    else:
-        bits = prints[:, 0] >> np.uint64(start)
-        if stop > 64:
-            bits |= prints[:, 1] << np.uint64(64 - start)
-    return (bits & np.uint64((1 << stop - start) - 1)).astype(np.int64)
+def blocks_of(prints: np.ndarray, count: int) -> np.ndarray:
+    """``count`` blocks of nearly equal width of fingerprints given as two halves, the lower bits first."""
+    low, high = prints[:, 1], prints[:, 0]
+    out = np.empty((count, len(prints)), np.uint64)
+    for i in range(count):
+        start, stop = BITS * i // count, BITS * (i + 1) // count
+        if start >= 64:
+            bits = high >> np.uint64(start - 64)
+        else:
+            bits = low >> np.uint64(start)
+            if stop > 64:
+                bits = bits | high << np.uint64(64 - start)
+        out[i] = bits & np.uint64((1 << stop - start) - 1)
+    return out
 
 
 def near_pairs(asked: np.ndarray, held: np.ndarray, radius: int
                ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Places in ``asked`` and in ``held``, and the distance, of each pair within ``radius``.
 
-    Every pair comes once, in the first segment that differs in no more than its share of bits.
+    Every pair comes once, from the table of the first two blocks that are equal.
     """
-    reach = radius // SEGMENTS
-    index = []
-    for i in range(SEGMENTS):
-        width = CUTS[i + 1] - CUTS[i]
-        flips = np.array([sum(1 << b for b in bits) for k in range(reach + 1)
-                          for bits in combinations(range(width), k)])
-        own = _segment(held, i)
-        ends = np.cumsum(np.bincount(own, minlength=1 << width))
-        index.append((flips, np.argsort(own, kind="stable"), np.concatenate([[0], ends])))
-    for begin in range(0, len(asked), ASKED):
-        part = asked[begin:begin + ASKED]
-        for i, (flips, order, bounds) in enumerate(index):
-            bucket = (_segment(part, i)[:, None] ^ flips).ravel()
-            first, size = bounds[bucket], bounds[bucket + 1] - bounds[bucket]
-            filled = np.flatnonzero(size)
-            runs = np.flatnonzero(np.diff(np.cumsum(size[filled]) // COMPARED)) + 1
-            for run in np.split(filled, runs):
-                who = np.repeat(run // len(flips), size[run])
-                at = order[ranges(first[run], size[run])]
-                differ = part[who] ^ held[at]
-                distance = np.bitwise_count(differ).sum(axis=1, dtype=np.int32)
-                near = np.flatnonzero(distance <= radius)
-                for j in range(i):
-                    near = near[np.bitwise_count(_segment(differ[near], j)) > reach]
-                if len(near):
-                    yield begin + who[near], at[near], distance[near]
+    count = max(4, radius + 2)
+    width = np.uint64(-(-BITS // count))
+    wanted, own = blocks_of(asked, count), blocks_of(held, count)
+    for i, j in combinations(range(count), 2):
+        key = own[i] << width | own[j]
+        if 2 * width <= 16:
+            key = key.astype(np.uint16)  # sorted by counting
+        order = np.argsort(key, kind="stable")
+        table, leading = key[order], (wanted[i] << width | wanted[j]).astype(key.dtype)
+        first = np.searchsorted(table, leading)
+        size = np.searchsorted(table, leading, side="right") - first
+        filled = np.flatnonzero(size)
+        runs = np.flatnonzero(np.diff(np.cumsum(size[filled]) // COMPARED)) + 1
+        for run in np.split(filled, runs):
+            who = np.repeat(run, size[run])
+            at = order[ranges(first[run], size[run])]
+            distance = np.bitwise_count(asked[who] ^ held[at]).sum(axis=1, dtype=np.int32)
+            near = np.flatnonzero(distance <= radius)
+            equal = (wanted[:j, who[near]] == own[:j, at[near]]).sum(axis=0)
+            near = near[equal == 1]  # block i alone
+            if len(near):
+                yield who[near], at[near], distance[near]
 
 
 def _halves(rows: pa.Table) -> np.ndarray:

@@ -20,9 +20,9 @@ from starmart.sources.tables import read_table
 TOKEN_LIMIT = 512
 # Near copies: words per shingle, and bits in which fingerprints may differ.
 SHINGLE_WORDS, MAX_BITS = 4, 4
-# Fingerprint search: differing bits allowed, and which documents are searched for.  Texts that share
-# four fifths of their runs of five words lie up to 16 bits apart, unrelated ones hardly ever 20.
-SEARCH_BITS, SEARCH_EVERY = 20, 50
+# Fingerprint search: differing bits allowed, and which documents are searched for.  Of texts that share
+# four fifths of their runs of five words nine in ten lie within 14 bits; unrelated ones lie 40 or more apart.
+SEARCH_BITS, SEARCH_EVERY = 14, 50
 SHARDS = 8
 # Edits that a leaked benchmark item may have, per character.
 EDIT_SHARE = 0.08
