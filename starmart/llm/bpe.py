@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starmart.llm.texts import id_and_text, slices
+from starmart.llm.texts import free_memory, id_and_text, slices
 from starmart.llm.word_ids import PLAIN_WORD, WordCache, joined_ids, shipped
 
 NONE = np.iinfo(np.int64).max
@@ -253,6 +253,7 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(file.digest, file)
         for batch in batches:
+            free_memory()
             for part in slices(batch, ENCODED_BYTES):
                 ids, starts = bpe.encode(part.column("text"))
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.bits import bit_votes
 from starmart.llm.buckets import bucket_lists
 from starmart.llm.components import connected_components
-from starmart.llm.texts import LOWEST_ID, id_and_text, slices, staged
+from starmart.llm.texts import LOWEST_ID, free_memory, id_and_text, slices, staged
 
 BITS = 64
 SEED = 42
@@ -64,6 +64,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(found.view(np.int64))],
                     ["doc_id", "text_key", "fingerprint"])
+            free_memory()
 
     return id_and_text(docs).withColumn("text_key", F.xxhash64("text")).mapInArrow(
         run, "doc_id long, text_key long, fingerprint long")

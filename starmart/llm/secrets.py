@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import id_and_text, slices, words_of
+from starmart.llm.texts import FILTERED_BYTES, free_memory, id_and_text, slices, words_of
 
 # Kinds of the fixed patterns in their order, the pattern, and the group and length that count.
 KINDS = (
@@ -353,12 +353,13 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, FILTERED_BYTES):
                 texts = part.column("text").to_pylist()
                 for i, spans in enumerate(_spans_of(pc.fill_null(part.column("text"), ""), field.value)):
                     if spans:
                         texts[i] = _masked(texts[i], spans, mark)
                 yield part.set_column(at, "text", pa.array(texts, part.column("text").type))
+            free_memory()
 
     out = docs.mapInArrow(run, docs.schema)
     if "n_chars" in docs.columns:

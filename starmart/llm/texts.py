@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -49,6 +51,14 @@ def range_bounds(rows: DataFrame, column: str, parts: int) -> list[float]:
     return sorted(set(rows.approxQuantile(column, shares, 0.1 / parts))) if shares else []
 
 
+def free_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps workers, with all they hold, for later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # GNU systems only
+        trim(0)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """UTF-8 bytes of each text; a null counts as empty."""
     return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -77,6 +87,7 @@ def kept_rows(docs: DataFrame, prepare: Callable[[], Callable[[pa.Array], np.nda
         for batch in batches:
             for part in slices(batch, FILTERED_BYTES):
                 yield part.filter(pa.array(keep(pc.fill_null(part.column("text"), ""))))
+            free_memory()
 
     return docs.mapInArrow(run, docs.schema)
 
