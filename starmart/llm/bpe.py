@@ -259,6 +259,8 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
                                                  pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+        bpe.cache.clear()  # the worker may go on with another stage
+        free_memory()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>")
 

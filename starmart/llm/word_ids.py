@@ -54,9 +54,9 @@ class WordCache:
     def __init__(self, encode_words: WordsToIds, max_words: int = CACHED_WORDS):
         self.encode_words = encode_words
         self.max_words = max_words
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.index: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 16, np.int64)
@@ -83,7 +83,7 @@ class WordCache:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.index) + len(distinct) > self.max_words:
-            self._clear()
+            self.clear()
         if new := [w for w in distinct if w not in self.index]:
             self._add(new)
         known = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
