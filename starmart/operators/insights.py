@@ -360,3 +360,52 @@ def order_value_percentiles(orders: DataFrame, group: str = "customer_segment")
     q = quantile_columns(amounts, [group], "net_amount",
                          {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9})
     return stats.join(q, group).select(group, "orders", "mean", "p25", "p50", "p75", "p90")
+
+
+def revenue_change_drivers(orders: DataFrame) -> DataFrame:
+    """Why each category's net revenue changed against the same quarter a year earlier.
+
+    Products sold in only one of both quarters are new or dropped.  For the others, volume is what the change
+    in units would bring at last year's net revenue a unit, price what the gross revenue a unit adds to that,
+    and discount the rest.  The five parts add up to the change.
+    """
+    def cents(c: Column) -> Column:
+        return F.round(F.coalesce(F.sum(c), F.lit(0.0)), 6)
+
+    key = ["category", "quarter", "product_id"]
+    sold = orders.where(F.col("net_amount").isNotNull()).groupBy(
+        "category", F.to_date(F.trunc("date_id", "quarter")).alias("quarter"), "product_id").agg(
+        F.sum("quantity").alias("q"), revenue_sum("gross_amount").alias("g"), revenue_sum().alias("n")).checkpoint()
+    earlier = sold.select("category", F.add_months("quarter", 12).alias("quarter"), "product_id",
+                          *[F.col(c).alias(f"prev_{c}") for c in "qgn"])
+    first, last = sold.agg(F.min("quarter"), F.max("quarter")).first()
+    both = sold.join(earlier, key, "full").where(
+        (F.add_months("quarter", -12) >= F.lit(first)) & (F.col("quarter") <= F.lit(last)))
+    growth = F.col("q") / F.col("prev_q")
+    kept, old_discount = F.col("n") - F.col("g"), F.col("prev_n") - F.col("prev_g")
+    return both.groupBy("category", "quarter").agg(
+        cents(F.col("n")).alias("net_revenue"), cents(F.col("prev_n")).alias("prev_net_revenue"),
+        cents(F.when(F.col("prev_q").isNull(), F.col("n"))).alias("new_products"),
+        cents(F.when(F.col("q").isNull(), -F.col("prev_n"))).alias("dropped_products"),
+        cents(F.col("prev_n") * (growth - 1)).alias("volume_effect"),
+        cents(F.col("g") - F.col("prev_g") * growth).alias("price_effect"),
+        cents(kept - old_discount * growth).alias("discount_effect"))
+
+
+def churn_survival(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of each customer segment still active after each length of time since the first purchase.
+
+    The Kaplan-Meier estimate: customers who haven't churned count as at risk up to the latest order date of
+    all ``orders``.  One row per segment and tenure at which somebody churned.
+    """
+    churned = F.col("churn_flag") == 1
+    latest = orders.agg(F.max("date_id")).first()[0]
+    end = F.when(churned, F.col("last_purchase_date")).otherwise(F.lit(latest).cast("date"))
+    days = customers.groupBy("customer_segment", F.date_diff(end, "first_purchase_date").alias("tenure_days")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(churned).alias("churned"))
+    # The windows see one row per segment and day, not the customers.
+    segment = Window.partitionBy("customer_segment")
+    at_risk = days.withColumn("at_risk", F.sum("n").over(segment.orderBy(F.desc("tenure_days"))))
+    stay = F.product(1 - F.col("churned") / F.col("at_risk")).over(segment.orderBy("tenure_days"))
+    return at_risk.where("churned > 0").select(
+        "customer_segment", "tenure_days", "at_risk", "churned", stay.alias("surviving"))

@@ -9,16 +9,19 @@ single task has to hold.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.contract import MEASURES, NA_TOKENS
+from starmart.contract import CATEGORICAL_FIELDS, MEASURES, NA_TOKENS
 from starmart.functions.parse import parse_decimal
 from starmart.functions.text import is_na_token, normalize, strip
 from starmart.operators.quantiles import exact_quantiles
+from starmart.operators.sequences import running_sums
 
 
 def measure_value(c: str) -> Column:
@@ -47,15 +50,9 @@ def _long(wide: DataFrame, measures: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
-def value_counts(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """``(column_name, value, weight)``: each distinct present value with its number of rows.
-
-    Repeated values (quantities, flags, list prices) collapse here, partially in every task, so the
-    per-value work of histograms and density curves scales with distinct values, and the shuffle
-    spreads that work over all tasks whatever the layout of the input files.
-    """
-    return measures_long(raw, measures).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("weight"))
+def stored_measures(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """``measures_wide`` written to shared storage, for profiles that read the values several times."""
+    return measures_wide(raw, measures).checkpoint()
 
 
 def _reshape(row_values: list[tuple[str, list[Column]]], names: list[str],
@@ -112,7 +109,7 @@ def profile_whitespace(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_describe(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per measure."""
-    wide = measures_wide(raw, measures)
+    wide = stored_measures(raw, measures)
     aggs = []
     for i, m in enumerate(measures):
         aggs += [F.count(m).alias(f"_n{i}"), F.avg(m).alias(f"_a{i}"),
@@ -123,13 +120,12 @@ def profile_describe(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Data
                  F.when(F.col(f"_n{i}") >= 2, F.col(f"_s{i}")), F.col(f"_lo{i}"), F.col(f"_hi{i}")])
             for i, m in enumerate(measures)]
     base = _reshape(rows, ["count", "mean", "stddev", "min", "max"], stats)
-    quarts = _quartiles(raw, measures, wide)
+    quarts = _quartiles(wide, measures)
     out = base.join(quarts, "column_name", "left")
     return out.select("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
-def _quartiles(raw: DataFrame, measures: Sequence[str], wide: DataFrame | None = None) -> DataFrame:
-    wide = wide if wide is not None else measures_wide(raw, measures)
+def _quartiles(wide: DataFrame, measures: Sequence[str]) -> DataFrame:
     q = exact_quantiles(_long(wide, measures), ["column_name"], "value", [0.25, 0.5, 0.75])
     return q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
@@ -138,18 +134,16 @@ def _quartiles(raw: DataFrame, measures: Sequence[str], wide: DataFrame | None =
 
 def profile_outliers(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Values of each measure strictly outside the interquartile fences."""
-    fences = _quartiles(raw, measures).select(
+    wide = stored_measures(raw, measures)
+    fences = _quartiles(wide, measures).select(
         "column_name", F.col("p25").alias("q1"), F.col("p75").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = fences.select("column_name", "q1", "q3", (F.col("q1") - 1.5 * iqr).alias("low"),
-                           (F.col("q3") + 1.5 * iqr).alias("high"))
+                           (F.col("q3") + 1.5 * iqr).alias("high")).checkpoint()
     # One row per measure: a bounded side to broadcast.
-    weighted = value_counts(raw, measures).join(F.broadcast(fences), "column_name")
-    counts = weighted.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value") < F.col("low"), F.col("weight")).otherwise(0)).cast("bigint")
-        .alias("below"),
-        F.sum(F.when(F.col("value") > F.col("high"), F.col("weight")).otherwise(0)).cast("bigint")
-        .alias("above"))
+    counts = _long(wide, measures).join(F.broadcast(fences), "column_name").groupBy("column_name").agg(
+        F.count_if(F.col("value") < F.col("low")).alias("below"),
+        F.count_if(F.col("value") > F.col("high")).alias("above"))
     return fences.join(counts, "column_name").select(
         "column_name", "q1", "q3", "low", "high", "below", "above")
 
@@ -176,8 +170,7 @@ def profile_correlation(raw: DataFrame, measures: Sequence[str] = MEASURES) -> D
     return stats.select(F.inline(F.array(*structs)))
 
 
-def _value_stats(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
-    wide = measures_wide(raw, measures)
+def _value_stats(wide: DataFrame, measures: Sequence[str]) -> DataFrame:
     aggs = []
     for i, m in enumerate(measures):
         aggs += [F.count(m).alias(f"_n{i}"), F.min(m).alias(f"_lo{i}"), F.max(m).alias(f"_hi{i}"),
@@ -212,11 +205,12 @@ def profile_histogram(raw: DataFrame, measures: Sequence[str] = MEASURES,
     The bin count follows NumPy's automatic rule: width = min(Sturges, max(Freedman-Diaconis,
     sqrt / 2)); ``bins`` fixes the count instead.  A bin holds ``[lower, upper)``, the last also its
     upper edge; a constant measure has one bin ``[v - 0.5, v + 0.5]``.  A value falls in the bin of
-    the last edge at or below it, so values on an edge fall as NumPy puts them.  Binning works on
-    distinct values with their row counts.
+    the last edge at or below it, so values on an edge fall as NumPy puts them.  Every task counts
+    its values per bin, so only those counts are shuffled.
     """
-    stats = _value_stats(raw, measures).where(F.col("n") > 0)
-    quarts = _quartiles(raw, measures).select("column_name", "p25", "p75")
+    wide = stored_measures(raw, measures)
+    stats = _value_stats(wide, measures).where(F.col("n") > 0)
+    quarts = _quartiles(wide, measures).select("column_name", "p25", "p75")
     s = stats.join(quarts, "column_name", "left")
     rng = F.col("hi") - F.col("lo")
     n = F.col("n").cast("double")
@@ -233,12 +227,11 @@ def profile_histogram(raw: DataFrame, measures: Sequence[str] = MEASURES,
         F.when(const, 1).otherwise(F.col("k")).alias("k"),
         F.when(const, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(const, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
-    )
-    step = (F.col("hi") - F.col("lo")) / F.col("k")
+    ).checkpoint()
     # One row per measure: a bounded side to broadcast.
-    weighted = value_counts(raw, measures).join(F.broadcast(s), "column_name")
-    binned = weighted.select("column_name", "weight", _bin_index(F.col("value")).alias("bin"))
-    counts = binned.groupBy("column_name", "bin").agg(F.sum("weight").cast("bigint").alias("count"))
+    binned = _long(wide, measures).join(F.broadcast(s), "column_name").select(
+        "column_name", _bin_index(F.col("value")).alias("bin"))
+    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     all_bins = s.select("column_name", "lo", "hi", "k",
                         F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"))
     step2 = (F.col("hi") - F.col("lo")) / F.col("k")
@@ -252,30 +245,33 @@ def profile_histogram(raw: DataFrame, measures: Sequence[str] = MEASURES,
     )
 
 
+def _densities(grids: dict[str, tuple[np.ndarray, float, int]]):
+    """A task's part of each measure's density: the kernels of all its values at every grid point."""
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {name: np.zeros(len(xs)) for name, (xs, _, _) in grids.items()}
+        for batch in batches:
+            for name, (xs, width, _) in grids.items():
+                values, rows = np.unique(batch[name].dropna(), return_counts=True)
+                total[name] += np.exp(-((xs[:, None] - values) / width) ** 2 / 2) @ rows
+        for name, (xs, width, n) in grids.items():
+            density = total[name] / (n * width * math.sqrt(2 * math.pi))
+            yield pd.DataFrame({"column_name": name, "point": range(len(xs)), "x": xs, "density": density})
+    return parts
+
+
 def profile_density(raw: DataFrame, measures: Sequence[str] = MEASURES,
                     points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on ``points`` grid points per measure.
 
-    Each distinct value meets every grid point, weighted by its row count, and the per-point sums
-    aggregate partially before the shuffle, so the work is distinct values × points spread over all
-    tasks and only measures × points partial sums cross the network.
+    Every task sums the kernels of its own values, so one row per measure, grid point and task is shuffled.
     """
-    stats = _value_stats(raw, measures).where((F.col("n") >= 2) & (F.col("sd") > 0))
-    h = F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    grid = stats.select("column_name", "n", "lo", "hi", h.alias("h"))
-    step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    grid = grid.withColumn("xs", F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                                             lambda j: F.col("lo") + j * step))
-    # One row per measure: a bounded side to broadcast.
-    weighted = value_counts(raw, measures).join(F.broadcast(grid), "column_name")
-    spread = weighted.select("column_name", "value", "weight", "h",
-                             F.posexplode("xs").alias("point", "x"))
-    kernel = F.col("weight") * F.exp(-F.pow((F.col("x") - F.col("value")) / F.col("h"), 2) / 2)
-    summed = spread.groupBy("column_name", "point").agg(F.sum(kernel).alias("_k"))
-    out = summed.join(F.broadcast(grid), "column_name")
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return out.select("column_name", F.col("point").cast("int"), F.col("xs")[F.col("point")].alias("x"),
-                      (F.col("_k") / norm).alias("density"))
+    wide = stored_measures(raw, measures)
+    # One row per measure comes to the driver.
+    stats = _value_stats(wide, measures).where((F.col("n") >= 2) & (F.col("sd") > 0)).collect()
+    grids = {r.column_name: (r.lo + np.arange(points) * ((r.hi - r.lo) / (points - 1)), r.sd * r.n ** -0.2, r.n)
+             for r in stats}
+    parts = wide.mapInPandas(_densities(grids), "column_name string, point int, x double, density double")
+    return parts.groupBy("column_name", "point", "x").agg(F.sum("density").alias("density"))
 
 
 def profile_distinct_values(raw: DataFrame, columns: Sequence[str], order: str = "src_pos",
@@ -288,9 +284,64 @@ def profile_distinct_values(raw: DataFrame, columns: Sequence[str], order: str =
     long = raw.select(order, F.inline(pairs))
     per = long.groupBy("column_name", "value").agg(
         F.min(order).alias("first_src_pos"), F.count(F.lit(1)).cast("bigint").alias("rows"))
-    w = Window.partitionBy("column_name").orderBy("first_src_pos")
-    return per.select("column_name", "value", "first_src_pos",
-                      F.row_number().over(w).cast("int").alias("appearance"), "rows")
+    numbered = running_sums(per.withColumn("appearance", F.lit(1)), ["column_name"], ["first_src_pos"],
+                            ["appearance"])
+    return numbered.select("column_name", "value", "first_src_pos", F.col("appearance").cast("int"), "rows")
+
+
+def _shares_apart(counts: DataFrame, months: DataFrame) -> DataFrame:
+    """``(month, column_name, value, now, before)``: rows of a value in a month and in the month with rows
+    before it."""
+    following = months.select(F.col("previous").alias("month"), F.col("month").alias("next"))
+    # One row per month: a bounded side to broadcast.
+    later = counts.join(F.broadcast(following), "month").select(
+        F.col("next").alias("month"), "column_name", "value", F.lit(0).alias("now"), F.col("rows").alias("before"))
+    own = counts.select("month", "column_name", "value", F.col("rows").alias("now"), F.lit(0).alias("before"))
+    return own.unionByName(later).groupBy("month", "column_name", "value").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+
+def profile_drift(raw: DataFrame, measures: Sequence[str] = MEASURES,
+                  columns: Sequence[str] = CATEGORICAL_FIELDS, arrived: str = "ingest_ts") -> DataFrame:
+    """How far each column's values and missing share moved from one month of arrivals to the next.
+
+    ``distance`` lies between 0 (equal shares) and 1 (nothing in common): for a measure the largest gap
+    between both cumulative distributions, for other columns half the sum of all changes in share.  It is
+    null if a month has no value.  Months without rows are passed over.  Rows are counted per month and value
+    first; running counts over all values of a measure come from ranges, not from one sorted group.
+    """
+    names = [*measures, *columns]
+    row = F.struct(F.trunc(F.to_date(arrived), "month").alias("month"),
+                   *[measure_value(m).alias(m) for m in measures], *[normalize(F.col(c)).alias(c) for c in columns])
+    cells = F.array(*[F.struct(F.lit(n).alias("column_name"), (F.col(n) if n in measures else F.lit(None))
+                               .cast("double").alias("number"), (F.lit(None) if n in measures else F.col(n))
+                               .cast("string").alias("label")) for n in names])
+    counts = raw.select(F.inline(F.array(row))).select("month", F.inline(cells)).groupBy(
+        "month", "column_name", F.struct("number", "label").alias("value")).agg(
+        F.count(F.lit(1)).alias("rows")).checkpoint()
+
+    is_value = F.coalesce(F.col("value.number").isNotNull() | F.col("value.label").isNotNull(), F.lit(False))
+    per_month = counts.groupBy("month", "column_name").agg(
+        F.sum("rows").alias("rows"), F.sum(F.when(is_value, F.col("rows")).otherwise(0)).alias("present"))
+    by_month = Window.partitionBy("column_name").orderBy("month")  # one row per month
+    totals = per_month.withColumn("missing_share", 1 - F.col("present") / F.col("rows")).select(
+        "month", "column_name", "present", "missing_share", *[F.lag(c).over(by_month).alias(f"prev_{c}")
+                                                              for c in ("month", "present", "missing_share")])
+    totals = totals.where(F.col("prev_month").isNotNull()).checkpoint()
+
+    months = totals.select("month", F.col("prev_month").alias("previous")).distinct()
+    shares = _shares_apart(counts.where(is_value), months)
+    ordered = running_sums(shares.where(F.col("column_name").isin(list(measures))), ["column_name", "month"],
+                           ["value"], ["now", "before"])
+    # One row per month and column: a bounded side to broadcast.
+    both = F.broadcast(totals.where("present > 0 and prev_present > 0"))
+    gap = F.abs(F.col("now") / F.col("present") - F.col("before") / F.col("prev_present"))
+    key = ["month", "column_name"]
+    distances = ordered.join(both, key).groupBy(*key).agg(F.max(gap).alias("distance")).unionByName(
+        shares.where(F.col("column_name").isin(list(columns))).join(both, key).groupBy(*key).agg(
+            F.least(F.sum(gap) / 2, F.lit(1.0)).alias("distance")))
+    return totals.join(distances, key, "left").select(
+        *key, "present", "missing_share", "prev_missing_share", "distance")
 
 
 def na_token_audit(raw: DataFrame, columns: Sequence[str],

@@ -81,3 +81,23 @@ def _number_changes_ranged(df: DataFrame, key: str, order: list[str], attrs: lis
     out = join_small(flagged.withColumn("_local", local), offsets, ["_part", key], "inner")
     return out.withColumn("version", (F.col("_off") + F.col("_local")).cast("int")).drop(
         "_part", "_prev", "_cur", "_i", "_before", "_chg", "_local", "_off")
+
+
+def running_sums(df: DataFrame, groups: Sequence[str], order: Sequence[str], sums: Sequence[str],
+                 partitions: int | None = None) -> DataFrame:
+    """``df`` with each column of ``sums`` replaced by its sum over the group's rows up to this one.
+
+    ``order`` must tell the rows of a group apart; ``groups`` must not be null.  Rows are range-partitioned,
+    so a group spreads over many tasks, and each range starts at the sum of the ranges before it.
+    """
+    groups, parts = list(groups), partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *groups, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_part", *groups).agg(*[F.sum(c).alias(f"_{c}") for c in sums]).select(
+        "_part", *groups, *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
+    so_far = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = join_small(ranged, before, ["_part", *groups])
+    totals = {c: F.col(f"_{c}") + F.sum(c).over(so_far) for c in sums}
+    return rows.select(*[totals[c].alias(c) if c in totals else F.col(c) for c in df.columns])

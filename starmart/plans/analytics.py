@@ -125,3 +125,14 @@ def product_pair_affinity(spark: SparkSession, folder: str, min_customers: int =
 def order_value_percentiles_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of order net amounts per customer segment."""
     return insights.order_value_percentiles(orders(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each category's revenue changed against the same quarter a year earlier."""
+    return insights.revenue_change_drivers(orders(spark, folder))
+
+
+def churn_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each segment's customers still active after each length of time."""
+    valid = clean(spark, folder).checkpoint()
+    return insights.churn_survival(star.with_amounts(valid), star.dim_customer(valid))

@@ -183,3 +183,31 @@ pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)
 SELECT p.product_a, p.product_b, p.customers, ba.n AS customers_a, bb.n AS customers_b,
        p.customers * (SELECT count(DISTINCT customer_id) FROM cp) / (ba.n * bb.n) AS lift
 FROM pairs p JOIN buyers ba ON ba.product_id = p.product_a JOIN buyers bb ON bb.product_id = p.product_b""")
+
+REVENUE_CHANGE_DRIVERS_SQL = with_star("""
+WITH sold AS (SELECT category, CAST(date_trunc('quarter', date_id) AS DATE) AS quarter, product_id,
+                     sum(quantity) AS q, coalesce(sum(gross_amount), 0) AS g, sum(net_amount) AS n
+              FROM orders WHERE net_amount IS NOT NULL GROUP BY ALL),
+past AS (SELECT category, CAST(quarter + INTERVAL 1 YEAR AS DATE) AS quarter, product_id, q AS pq, g AS pg, n AS pn
+         FROM sold)
+SELECT category, quarter, round(coalesce(sum(n), 0), 6), round(coalesce(sum(pn), 0), 6),
+       round(coalesce(sum(n) FILTER (pq IS NULL), 0), 6), round(coalesce(-sum(pn) FILTER (q IS NULL), 0), 6),
+       round(coalesce(sum(pn * (q / pq - 1)), 0), 6), round(coalesce(sum(g - pg * q / pq), 0), 6),
+       round(coalesce(sum((n - g) - (pn - pg) * q / pq), 0), 6)
+FROM sold FULL JOIN past USING (category, quarter, product_id)
+WHERE quarter - INTERVAL 1 YEAR >= (SELECT min(quarter) FROM sold) AND quarter <= (SELECT max(quarter) FROM sold)
+GROUP BY ALL""")
+
+CHURN_SURVIVAL_CURVE_SQL = with_star("""
+WITH tenures AS (
+  SELECT customer_segment, churn_flag = 1 AS gone,
+         CASE WHEN gone THEN last_purchase_date ELSE (SELECT max(date_id) FROM orders) END - first_purchase_date AS days
+  FROM dim_customer),
+steps AS (SELECT customer_segment, days, count(*) AS churned,
+                 (SELECT count(*) FROM tenures a
+                  WHERE a.customer_segment = t.customer_segment AND a.days >= t.days) AS at_risk
+          FROM tenures t WHERE gone GROUP BY 1, 2)
+SELECT customer_segment, days, at_risk, churned,
+       (SELECT product(1 - s.churned / s.at_risk) FROM steps s
+        WHERE s.customer_segment = steps.customer_segment AND s.days <= steps.days)
+FROM steps""")

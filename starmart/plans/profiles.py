@@ -54,6 +54,11 @@ def profile_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.profile_correlation(sales_raw(spark, folder), MEASURES)
 
 
+def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column's values moved from one month of arrivals to the next."""
+    return profiling.profile_drift(sales_raw(spark, folder))
+
+
 def na_token_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Missing-value forms per contract column."""
     return profiling.na_token_audit(sales_raw(spark, folder), FIELDS)

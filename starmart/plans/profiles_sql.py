@@ -119,3 +119,30 @@ SELECT x.column_name, x.point, x.x,
        sum(exp(-pow((x.x - long.value) / x.h, 2) / 2)) / (x.n * x.h * {math.sqrt(2 * math.pi)!r}) AS density
 FROM x JOIN long USING (column_name) GROUP BY x.column_name, x.point, x.x, x.n, x.h""")
 
+
+_CELLS = "\nUNION ALL ".join(
+    [f"SELECT month, '{m}' AS column_name, {m} AS number, NULL AS label FROM by_month" for m in MEASURES]
+    + [f"SELECT month, '{c}', NULL, {c} FROM by_month" for c in CATEGORICAL_FIELDS])
+
+PROFILE_DRIFT_SQL = with_star(f"""
+WITH by_month AS (SELECT CAST(date_trunc('month', ingest_ts) AS DATE) AS month,
+                         {", ".join(_measure(m) for m in MEASURES)}, {", ".join(CATEGORICAL_FIELDS)} FROM sales_n),
+cells AS ({_CELLS}),
+totals AS (SELECT month, column_name, count(number) + count(label) AS present, 1 - present / count(*) AS missing
+           FROM cells GROUP BY 1, 2),
+pairs AS (SELECT *, lag(month) OVER w AS prev_month, lag(present) OVER w AS prev_present,
+                 lag(missing) OVER w AS prev_missing
+          FROM totals WINDOW w AS (PARTITION BY column_name ORDER BY month)),
+rows AS (
+  SELECT p.month, column_name, number, label, count(*) FILTER (c.month = p.month) / any_value(present) AS now,
+         count(*) FILTER (c.month = prev_month) / any_value(prev_present) AS before
+  FROM pairs p JOIN cells c USING (column_name)
+  WHERE c.month IN (p.month, prev_month) AND (number IS NOT NULL OR label IS NOT NULL)
+    AND present > 0 AND prev_present > 0
+  GROUP BY ALL),
+gaps AS (SELECT month, column_name, label, abs(now - before) AS change,
+                abs(sum(now - before) OVER (PARTITION BY month, column_name ORDER BY number)) AS gap FROM rows),
+distances AS (SELECT month, column_name, CASE WHEN count(label) > 0 THEN sum(change) / 2 ELSE max(gap) END AS distance
+              FROM gaps GROUP BY 1, 2)
+SELECT p.month, column_name, present, missing, prev_missing, distance
+FROM pairs p LEFT JOIN distances d USING (month, column_name) WHERE prev_month IS NOT NULL""")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from starmart.operators import affinity, keys, quantiles, sequences
 from starmart.operators.history import scd2_history
@@ -22,18 +23,32 @@ def test_number_rows_range_path_matches_single_task(spark):
     assert a["Z"] < a["a"] < a["b"] < a["Á"]
 
 
-def test_exact_quantiles_distributed_path(spark, monkeypatch):
+@pytest.mark.parametrize("bins", [3, quantiles.BINS])
+def test_exact_quantiles_match_sorted_values(spark, bins):
     rng = np.random.default_rng(3)
-    g = np.where(rng.random(20000) < 0.7, "hot", rng.choice(["a", "b", "c"], 20000))
-    v = rng.integers(0, 300, 20000).astype(float)
-    pdf = pd.DataFrame({"g": g, "v": v})
-    pdf.loc[::11, "v"] = np.nan
-    df = spark.createDataFrame(pdf)
-    probs = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
-    monkeypatch.setattr(quantiles, "IN_MEMORY_MAX_VALUES", 0)
-    got = quantiles.quantile_columns(df, ["g"], "v", probs).toPandas().set_index("g").sort_index()
-    want = pdf.dropna().groupby("g")["v"].quantile(list(probs.values())).unstack()
-    assert np.allclose(got[list(probs)].to_numpy(), want.to_numpy())
+    group = rng.choice(["hot", "a", "b", None], 4000, p=[0.7, 0.1, 0.1, 0.1])
+    value = np.where(rng.random(4000) < 0.9, 5.0, rng.normal(0, 1000, 4000))  # 90 % are equal
+    rows = pd.DataFrame({"g": group, "v": value})
+    rows.loc[::11, "v"] = np.nan
+    wide = [("wide", v) for v in [-1.7e308, -1.0, 0.0, 5e-324, 1e-9, 1e-9, 3.5, 1e21, 1.7e308]]
+    rows = pd.concat([rows, pd.DataFrame([*wide, ("one", 7.0), ("none", np.nan)], columns=["g", "v"])])
+    probs = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p93": 0.93, "p100": 1.0}
+    df = spark.createDataFrame(rows.astype(object).where(rows.notna(), None), "g string, v double")
+    got = {r.g: tuple(r)[1:] for r in quantiles.quantile_columns(df, ["g"], "v", probs, bins).collect()}
+    groups = rows.dropna(subset="v").groupby("g", dropna=False)["v"]
+    want = {None if pd.isna(g) else g: np.quantile(v, list(probs.values())) for g, v in groups}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert np.allclose(got[g], want[g], rtol=1e-12, atol=0), g
+
+
+def test_quantiles_of_no_rows_and_of_infinite_values(spark):
+    empty = spark.createDataFrame([], "g string, v double")
+    assert quantiles.exact_quantiles(empty, ["g"], "v", [0.5]).collect() == []
+    inf = float("inf")
+    df = spark.createDataFrame([("x", v) for v in [-inf, 1.0, 2.0, 3.0, inf]], "g string, v double")
+    got = {r.p: r.quantile for r in quantiles.exact_quantiles(df, ["g"], "v", [0, 0.25, 0.5, 1]).collect()}
+    assert got == {0: -inf, 0.25: 1, 0.5: 2, 1: inf}
 
 
 def test_pair_affinity_blocks_match_brute_force(spark, sf001):
