@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class AppendedTables:
@@ -46,18 +47,28 @@ class AppendedTables:
         added = [f for f in self.folders(version).get(table, []) if f not in before]
         return self.spark.read.parquet(*added) if added else None
 
+    def folders_with(self, table: str, keys: DataFrame, version: int) -> list[str]:
+        """Data folders of ``table`` that hold a row with one of ``keys``, a table of one column."""
+        folder = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("folder")
+        rows = self.read(table, version).select(keys.columns[0], folder)
+        # One name per load that wrote to the table.
+        names = {r.folder for r in rows.join(keys, keys.columns, "left_semi").select("folder").distinct().collect()}
+        return [f for f in self.folders(version)[table] if f.rsplit("/", 1)[-1] in names]
+
     def commit(self, tables: Mapping[str, DataFrame], replaced: Collection[str] = (),
-               base: int | None = None) -> int:
+               base: int | None = None, without: Collection[str] = ()) -> int:
         """Add rows to ``tables``, or replace those in ``replaced``, in this order as one new version.
 
-        ``base`` is the version that the rows were made from, by default the newest one.
+        ``base`` is the version that the rows were made from, by default the newest one.  The new version
+        leaves out the data folders in ``without``; older versions still have them.
         """
         base = self.version() if base is None else base
         folders = self.folders(base)
         for table, rows in tables.items():
             folder = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
             rows.write.parquet(folder)
-            folders[table] = [*([] if table in replaced else folders.get(table, [])), folder]
+            old = [] if table in replaced else [f for f in folders.get(table, []) if f not in without]
+            folders[table] = [*old, folder]
         self._publish(base + 1, json.dumps(folders))
         return base + 1
 

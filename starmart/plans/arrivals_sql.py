@@ -116,3 +116,13 @@ known AS (SELECT CAST(date_trunc('month', date_id) AS DATE) AS order_month, CAST
 SELECT a.order_month, a.known_month, a.orders, a.revenue, a.revenue - b.revenue
 FROM known a LEFT JOIN known b
   ON b.order_month = a.order_month AND b.known_month = a.known_month - INTERVAL 1 MONTH"""
+
+_FIRST_FILE = ("(SELECT min(src_file) FROM sales_raw WHERE src_file IN "
+               "(SELECT src_file FROM load_ledger WHERE status = 'committed'))")
+
+WITHDRAW_DROP_FILE_SQL = f"""
+WITH {_prefixed_chain("b_", _COMMITTED)},
+{_prefixed_chain("a_", f"(SELECT * FROM {_COMMITTED} WHERE src_file <> {_FIRST_FILE})")}
+SELECT order_id, CASE WHEN a.src_pos IS NULL THEN 'removed' WHEN b.src_pos IS NULL THEN 'restored' ELSE 'replaced' END,
+       b.src_pos, a.src_pos, b.net_amount, a.net_amount
+FROM b_orders b FULL JOIN a_orders a USING (order_id) WHERE a.src_pos IS DISTINCT FROM b.src_pos"""

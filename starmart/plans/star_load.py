@@ -28,7 +28,7 @@ from starmart.sources.tables import read_table
 # Dimensions with a surrogate key, and the columns that it stands for.
 KEYED = {"dim_channel": ("channel_id", ["sales_channel", "payment_method"]),
          "dim_sales_rep": ("sales_rep_id", ["sales_rep"]), "dim_region": ("region_id", ["region"])}
-REJECTS, LEDGER = "rejected_rows", "load_ledger"
+REJECTS, LEDGER, ORIGINS = "rejected_rows", "load_ledger", "order_origins"
 
 
 def first_descriptions(valid: DataFrame) -> DataFrame:
@@ -45,7 +45,12 @@ def new_keys(stored: DataFrame, rows: DataFrame, key: str, columns: Sequence[str
     return number_rows(unseen, columns, key, distinct=False)[0].withColumn(key, F.col(key) + F.lit(highest))
 
 
-def _rejects(checked: DataFrame, raw: DataFrame) -> DataFrame:
+def origins(valid: DataFrame) -> DataFrame:
+    """The raw row behind each stored order, and what decides which row describes a customer or product."""
+    return valid.select("order_id", "src_pos", "customer_id", "product_id", "last_purchase_date")
+
+
+def rejects(checked: DataFrame, raw: DataFrame) -> DataFrame:
     """Rejected rows with their broken rules and raw values."""
     values = raw.select("src_pos", F.struct(*quality.FIELDS).alias("raw"))
     return quality.rejected_rows(checked).join(values, "src_pos")
@@ -59,7 +64,7 @@ def create_star(raw: DataFrame, ledger: DataFrame, store: AppendedTables) -> int
     tables = {**star.build_star(valid).tables, "dim_product": first_descriptions(valid)}
     loads = ledger.select(*(c.split()[0] for c in LEDGER_SCHEMA.split(", ")))
     return store.commit({**{t: conform(tables[t], STAR_SCHEMAS[t]) for t in star.STAR_TABLES},
-                         REJECTS: _rejects(checked, done), LEDGER: loads}, base=0)
+                         ORIGINS: origins(valid), REJECTS: rejects(checked, done), LEDGER: loads}, base=0)
 
 
 def load_new_files(raw: DataFrame, store: AppendedTables) -> int | None:
@@ -91,7 +96,8 @@ def load_new_files(raw: DataFrame, store: AppendedTables) -> int | None:
         (F.col("attempt_id") + F.lit(highest)).cast("long").alias("attempt_id"), "src_file",
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("finished_at"), F.lit("committed").alias("status"))
-    return store.commit({**added, REJECTS: _rejects(checked, pending), LEDGER: attempts}, ["dim_customer"], base)
+    return store.commit({**added, ORIGINS: origins(fresh), REJECTS: rejects(checked, pending), LEDGER: attempts},
+                        ["dim_customer"], base)
 
 
 def stored_orders(store: AppendedTables, loaded: int | None) -> DataFrame:

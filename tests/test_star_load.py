@@ -14,6 +14,7 @@ from starmart.plans.appended import AppendedTables
 from starmart.plans.history import merge_customers
 from starmart.plans.incremental import LEDGER_SCHEMA
 from starmart.plans.star_load import create_star, load_new_files, stored_orders
+from starmart.plans.star_withdrawal import withdraw_file
 from tests.test_functions import rows_df
 
 
@@ -115,3 +116,36 @@ def test_resent_copies_name_their_changes(spark):
     got = [(r.order_id, r.src_pos - r.kept_src_pos, r.changed_fields, r.kept_valid, r.copy_valid)
            for r in resent_order_changes(rows_df(spark, rows)).collect()]
     assert got == [("1", 2, ["quantity", "region"], True, False)]
+
+
+def contents(store: AppendedTables) -> dict[str, list]:
+    """Rows of the star with labels instead of surrogate keys."""
+    t = {name: store.read(name) for name in [*STAR_TABLES, "rejected_rows"]}
+    t["fact_sales"] = t["fact_sales"].join(t["dim_region"], "region_id").join(t["dim_channel"], "channel_id").join(
+        t["dim_sales_rep"], "sales_rep_id")
+    return {name: sorted(map(str, rows.drop("region_id", "channel_id", "sales_rep_id").collect()))
+            for name, rows in t.items()}
+
+
+def test_withdrawn_file_leaves_what_the_other_files_give(spark, tmp_path):
+    later = {"last_purchase_date": "2024-06-01", "customer_segment": "Later"}
+    rows = [{"order_id": "1", "region": "Aden", "product_id": "p", "brand": "First"},
+            {"order_id": "2", "quantity": "0"}, {"order_id": "3", **later}, {"order_id": None},
+            {"order_id": "1", "region": "West"}, {"order_id": "2", "region": "Zell"}, {"order_id": "3", "quantity": "x"},
+            {"order_id": "4", "product_id": "p", "brand": "Second"}, {"order_id": "NA"}, {"order_id": "4"}]
+    raw = drops(spark, rows, ["a.csv"] * 4 + ["b.csv"] * 5 + ["c.csv"])
+    store, rest = (AppendedTables(spark, f"{tmp_path}/{name}") for name in ("all", "rest"))
+    create_star(raw, ledger(spark, ["a.csv", "b.csv", "c.csv"]), store)
+    create_star(raw, ledger(spark, ["b.csv", "c.csv"]), rest)
+    keys = {r.region: r.region_id for r in store.read("dim_region").collect()}
+
+    changes = {tuple(r)[:4] for r in withdraw_file(raw, store).collect()}
+    assert changes == {("1", "replaced", 1, 5), ("2", "restored", None, 6), ("3", "removed", 3, None)}
+    assert contents(store) == contents(rest)
+    now = {r.region: r.region_id for r in store.read("dim_region").collect()}
+    assert keys == {"Aden": 1, "North": 2} and now == {"North": 2, "West": 3, "Zell": 4}
+    assert withdraw_file(raw, store, "a.csv").isEmpty() and store.version() == 2
+
+    # The file is pending again, and loading it anew brings back only orders that no other file has.
+    assert load_new_files(raw, store) == 3
+    assert {r.order_id for r in store.read("fact_sales").collect()} == {"1", "2", "3", "4"}
