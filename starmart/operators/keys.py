@@ -1,9 +1,8 @@
 """Dense surrogate keys: number rows 1..N in sort order.
 
-A dimension of modest size is numbered with one ordered window, which Spark runs in a single task.
-A larger one is range-partitioned on the sort columns and written to reliable storage, so each
-partition holds a contiguous, stable slice of the order; rows are numbered inside their partition
-and shifted by the row count of all earlier partitions (a table with one row per partition).
+The rows are range-partitioned on the sort columns and written to reliable storage, so each partition
+holds a contiguous, stable slice of the order; rows are numbered inside their partition and shifted by
+the row count of all earlier partitions (a table with one row per partition).
 """
 
 from __future__ import annotations
@@ -14,26 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most rows numbered by one ordered window in a single task.
-SINGLE_TASK_MAX_ROWS = 5_000_000
-# Target rows per partition on the range-partitioned path.
+# Target rows per partition.
 ROWS_PER_PARTITION = 2_000_000
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[str], id_col: str, distinct: bool = True,
-                single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
                 rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
     """Return ``df`` (its distinct ``order_cols`` when ``distinct``) with ``id_col`` = 1..N, and N.
 
     Strings sort by Unicode code point, so case and accents give different keys and ``'Z'`` comes
     before ``'a'``.
     """
-    values = df.select(*order_cols).distinct() if distinct else df
+    values = (df.select(*order_cols).distinct() if distinct else df).checkpoint()
     n = values.count()
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if n <= single_task_max_rows:
-        numbered = values.withColumn(id_col, F.row_number().over(Window.orderBy(*order)))
-        return numbered.select(F.col(id_col).cast("int"), *[c for c in values.columns]), n
     parts = max(1, math.ceil(n / rows_per_partition))
     ranged = (values.repartitionByRange(parts, *order)
               .withColumn("_part", F.spark_partition_id())

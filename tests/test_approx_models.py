@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.contract import MEASURES
 from starmart.operators import approx
-from starmart.operators.models import auc
+from starmart.operators.models import auc, kmeans_segments
 from starmart.operators.profiling import measures_long
 from starmart.plans import analytics, approx as approx_jobs, models
 from starmart.plans.inputs import orders, sales_raw
@@ -72,6 +73,14 @@ def test_kmeans_is_converged(spark, sf01):
     assert (np.argmin(d, axis=1) == seg.cluster.to_numpy()).all()
 
 
+@pytest.mark.parametrize("different", [3, 5, 6])
+def test_kmeans_leaves_no_cluster_empty_that_could_be_filled(spark, different):
+    rows = [(f"c{i}", 1 + max(0, i - 200) % different, 10.0 * (max(0, i - 200) % different), 30) for i in range(212)]
+    rfm = spark.createDataFrame(rows, "customer_id string, frequency int, monetary double, recency_days int")
+    got = kmeans_segments(rfm)
+    assert got.count() == 212 and got.select("cluster").distinct().count() == min(different, 5)
+
+
 def test_churn_model_quality_and_determinism(spark, sf01, tmp_path):
     a = models.churn_model(spark, sf01, str(tmp_path / "m1"))
     assert auc(a) >= 0.70

@@ -11,11 +11,11 @@ from starmart.operators.history import scd2_history
 from starmart.plans.inputs import clean, orders
 
 
-def test_number_rows_range_path_matches_single_task(spark):
+def test_numbers_do_not_depend_on_the_number_of_partitions(spark):
     words = ["b", "Z", "Á", "a", "a", None, "zz", "Ab"] * 50 + [f"k{i:04d}" for i in range(500)]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     small, n1 = keys.number_rows(df, ["w"], "id")
-    big, n2 = keys.number_rows(df, ["w"], "id", single_task_max_rows=0, rows_per_partition=37)
+    big, n2 = keys.number_rows(df, ["w"], "id", rows_per_partition=37)
     a = {r["w"]: r["id"] for r in small.collect()}
     b = {r["w"]: r["id"] for r in big.collect()}
     assert n1 == n2 == len(a) and a == b
