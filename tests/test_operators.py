@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.operators import affinity, keys, quantiles, sequences
+from starmart.operators import affinity, keys, profiling, quantiles, sequences
 from starmart.operators.history import scd2_history
 from starmart.plans.inputs import clean, orders
+from tests.test_functions import rows_df
 
 
 def test_numbers_do_not_depend_on_the_number_of_partitions(spark):
@@ -72,3 +74,25 @@ def test_scd2_range_path_matches_window(spark, sf001, monkeypatch):
                                   b.sort_values(k).reset_index(drop=True))
     first = a.sort_values(k).groupby("customer_id").first()
     assert (first["version"] == 1).all()
+
+
+def test_drift_compares_each_month_with_the_one_before_it(spark):
+    rows = [{"quantity": "1", "region": "A"}, {"quantity": "3", "region": " A "}, {"quantity": "2", "region": "B"},
+            {"quantity": "x", "region": "A"}, {"quantity": None, "region": "NA"}]
+    months = F.element_at(F.array(*map(F.lit, [1, 1, 4, 4, 5])), F.col("src_pos").cast("int"))
+    raw = rows_df(spark, rows).withColumn("ingest_ts", F.make_timestamp_ntz(
+        F.lit(2024), months, F.lit(9), F.lit(0), F.lit(0), F.lit(0)))
+    drift = profiling.profile_drift(raw, ["quantity"], ["region"])
+    assert {(r.month.month, r.column_name): tuple(r)[2:] for r in drift.collect()} == {
+        (4, "quantity"): (1, 0.5, 0.0, 0.5), (4, "region"): (2, 0.0, 0.0, 0.5),
+        (5, "quantity"): (0, 1.0, 0.5, None), (5, "region"): (0, 1.0, 0.0, None)}
+    assert profiling.profile_drift(raw.limit(0)).isEmpty()
+
+
+def test_running_sums_do_not_depend_on_the_ranges(spark):
+    rows = [("hot" if i % 3 else f"g{i % 5}", i, 1, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, i int, one int, v int")
+    got = {r.i: (r.one, r.v) for r in sequences.running_sums(df, ["g"], ["i"], ["one", "v"], 7).collect()}
+    want = {i: (sum(1 for h, j, *_ in rows if h == g and j <= i), sum(j for h, j, *_ in rows if h == g and j <= i))
+            for g, i, *_ in rows}
+    assert got == want
