@@ -66,12 +66,9 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Deduplicate one micro-batch against earlier ones, check it and write its outputs."""
     spark = batch.sparkSession
     firsts = first_positions(batch)
-    keys = firsts.select(_KEY)
     if path_exists(spark, paths.seen):
         seen = spark.read.parquet(paths.seen).where(F.col("batch_id") < batch_id).select(_KEY)
-        # The batch's keys are bounded by the trigger size; the seen table is only scanned.
-        repeated = seen.join(F.broadcast(keys), seen[_KEY].eqNullSafe(keys[_KEY]), "left_semi")
-        firsts = firsts.join(repeated, firsts[_KEY].eqNullSafe(repeated[_KEY]), "left_anti")
+        firsts = firsts.join(seen, firsts[_KEY].eqNullSafe(seen[_KEY]), "left_anti")
     firsts = firsts.cache()
     kept = join_small(batch, firsts.select("src_pos"), ["src_pos"], "left_semi")
     checked = quality.check(kept).cache()
@@ -86,11 +83,17 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     firsts.unpersist()
 
 
-def start_ingest(spark: SparkSession, landing: str, paths: IngestPaths, files_per_batch: int = 1,
+def start_ingest(spark: SparkSession, landing: str, paths: IngestPaths, files_per_batch: int | None = 1,
                  available_now: bool = True):
-    """Start the ingestion stream over drop files under ``landing``; returns the running query."""
-    stream = (spark.readStream.schema(DROP_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
+    """Start the ingestion stream over drop files under ``landing``; returns the running query.
+
+    With ``files_per_batch`` None a micro-batch takes all files that have arrived, so a backlog of many
+    small files costs one batch, and files of one batch may have been written in any order.
+    """
+    source = spark.readStream.schema(DROP_SCHEMA)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    stream = source.parquet(landing)
     writer = (stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, paths))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
