@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.contract import FIELDS
 from starmart.operators import quality
 from starmart.operators.dedup import first_positions
-from starmart.functions.text import normalize
+from starmart.operators.joins import join_small
+from starmart.session import stored
 
 
 def resent_order_changes(raw: DataFrame) -> DataFrame:
@@ -20,16 +21,17 @@ def resent_order_changes(raw: DataFrame) -> DataFrame:
     """
     firsts = first_positions(raw).where("copies > 1 AND _dedup_key IS NOT NULL").select(
         "_dedup_key", F.col("src_pos").alias("kept_src_pos"))
-    fields = [normalize(F.col(f)).alias(f) for f in FIELDS]
-    digest = F.md5(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
-    rows = raw.select("src_pos", normalize(F.col("order_id")).alias("_dedup_key"), digest.alias("digest"))
-    copies = rows.join(firsts, "_dedup_key")
+    # Present values are never empty, so the empty text stands for a missing one.  Two hashes make 128 bits.
+    fields = [F.coalesce(f"_n_{f}", F.lit("")) for f in FIELDS]
+    digest = F.struct(F.xxhash64(*fields).alias("a"), F.xxhash64(F.lit(1), *fields).alias("b"))
+    rows = quality.normalized(raw).select("src_pos", F.col("_n_order_id").alias("_dedup_key"), digest.alias("digest"))
+    copies = stored(rows.join(firsts, "_dedup_key"))
     kept = copies.where("src_pos = kept_src_pos").select("kept_src_pos", F.col("digest").alias("kept_digest"))
     changed = copies.where("src_pos != kept_src_pos").join(kept, "kept_src_pos").where(
         "digest != kept_digest").select("src_pos", "kept_src_pos").checkpoint()
 
     wanted = changed.select("src_pos").union(changed.select("kept_src_pos")).distinct()
-    typed = quality.typed(raw.join(wanted, "src_pos")).select(
+    typed = quality.typed(join_small(raw, wanted, ["src_pos"])).select(
         "src_pos", F.struct(*(F.col(f"_n_{f}").alias(f) for f in FIELDS)).alias("row"),
         (F.size(quality.contract_errors()) == 0).alias("valid")).checkpoint()
     copy = typed.select("src_pos", F.col("row").alias("copy"), F.col("valid").alias("copy_valid"))
