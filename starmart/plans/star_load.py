@@ -23,6 +23,7 @@ from starmart.plans.appended import AppendedTables
 from starmart.plans.incremental import LEDGER_SCHEMA
 from starmart.plans.inputs import sales_raw
 from starmart.plans.warehouse import STAR_SCHEMAS, conform, default_root
+from starmart.session import stored
 from starmart.sources.tables import read_table
 
 # Dimensions with a surrogate key, and the columns that it stands for.
@@ -50,21 +51,25 @@ def origins(valid: DataFrame) -> DataFrame:
     return valid.select("order_id", "src_pos", "customer_id", "product_id", "last_purchase_date")
 
 
-def rejects(checked: DataFrame, raw: DataFrame) -> DataFrame:
+def cleaned(raw: DataFrame) -> DataFrame:
+    """The kept rows of ``raw``, checked, with the raw values of the rejected ones."""
+    return stored(quality.keep_firsts(quality.with_raw_rejects(raw), raw))
+
+
+def rejects(checked: DataFrame) -> DataFrame:
     """Rejected rows with their broken rules and raw values."""
-    values = raw.select("src_pos", F.struct(*quality.FIELDS).alias("raw"))
-    return quality.rejected_rows(checked).join(values, "src_pos")
+    return checked.where(F.size("errors") > 0).select("src_pos", "src_file", "order_id", "errors", "raw")
 
 
 def create_star(raw: DataFrame, ledger: DataFrame, store: AppendedTables) -> int:
     """Fill an empty ``store`` from the drop files that ``ledger`` has as committed."""
     done = arrivals.split_by_ledger(raw, ledger)[0]
-    checked = quality.validated(done).checkpoint()
+    checked = cleaned(done)
     valid = quality.valid_rows(checked)
     tables = {**star.build_star(valid).tables, "dim_product": first_descriptions(valid)}
     loads = ledger.select(*(c.split()[0] for c in LEDGER_SCHEMA.split(", ")))
     return store.commit({**{t: conform(tables[t], STAR_SCHEMAS[t]) for t in star.STAR_TABLES},
-                         ORIGINS: origins(valid), REJECTS: rejects(checked, done), LEDGER: loads}, base=0)
+                         ORIGINS: origins(valid), REJECTS: rejects(checked), LEDGER: loads}, base=0)
 
 
 def load_new_files(raw: DataFrame, store: AppendedTables) -> int | None:
@@ -73,30 +78,29 @@ def load_new_files(raw: DataFrame, store: AppendedTables) -> int | None:
     Returns the version that holds them, or None if there is nothing to load.
     """
     base, started = store.version(), dt.datetime.now()
-    stored = {t: store.read(t, base) for t in [*star.STAR_TABLES, LEDGER]}
-    files = arrivals.pending_files(raw, stored[LEDGER]).select("src_file").checkpoint()
+    old = {t: store.read(t, base) for t in [*star.STAR_TABLES, LEDGER]}
+    files = arrivals.pending_files(raw, old[LEDGER]).select("src_file").checkpoint()
     if files.isEmpty():
         return None
     pending = join_small(raw, files, ["src_file"], "left_semi")
-    checked = quality.validated(pending).checkpoint()
-    fresh = quality.valid_rows(checked).join(
-        stored["fact_sales"].select("order_id"), "order_id", "left_anti").checkpoint()
-
-    added = {t: new_keys(stored[t], fresh, *key) for t, key in KEYED.items()}
-    known = {t: stored[t].unionByName(rows) for t, rows in added.items()}
-    added["dim_product"] = first_descriptions(fresh).join(stored["dim_product"], "product_id", "left_anti")
-    added["dim_date"] = star.dim_date(fresh).join(stored["dim_date"], "date_id", "left_anti")
+    checked = cleaned(pending)
+    fresh = stored(quality.valid_rows(checked).join(old["fact_sales"].select("order_id"), "order_id", "left_anti"))
+
+    added = {t: new_keys(old[t], fresh, *key) for t, key in KEYED.items()}
+    known = {t: old[t].unionByName(rows) for t, rows in added.items()}
+    added["dim_product"] = first_descriptions(fresh).join(old["dim_product"], "product_id", "left_anti")
+    added["dim_date"] = star.dim_date(fresh).join(old["dim_date"], "date_id", "left_anti")
     added["dim_customer"] = upsert_customers(
-        conform(star.dim_customer(fresh), STAR_SCHEMAS["dim_customer"]), stored["dim_customer"])
+        conform(star.dim_customer(fresh), STAR_SCHEMAS["dim_customer"]), old["dim_customer"])
     added["fact_sales"] = star.fact_sales(fresh, *((known[t], known[t].count()) for t in KEYED))
     added = {t: conform(added[t], STAR_SCHEMAS[t]) for t in star.STAR_TABLES}  # the fact comes last
 
-    highest = stored[LEDGER].agg(F.max("attempt_id")).first()[0] or 0
+    highest = old[LEDGER].agg(F.max("attempt_id")).first()[0] or 0
     attempts = number_rows(files, ["src_file"], "attempt_id", distinct=False)[0].select(
         (F.col("attempt_id") + F.lit(highest)).cast("long").alias("attempt_id"), "src_file",
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("finished_at"), F.lit("committed").alias("status"))
-    return store.commit({**added, ORIGINS: origins(fresh), REJECTS: rejects(checked, pending), LEDGER: attempts},
+    return store.commit({**added, ORIGINS: origins(fresh), REJECTS: rejects(checked), LEDGER: attempts},
                         ["dim_customer"], base)
 
 
