@@ -19,7 +19,7 @@ from starmart.operators.joins import join_small
 from starmart.plans.appended import AppendedTables
 from starmart.plans.inputs import sales_raw
 from starmart.plans.star_load import (
-    KEYED, LEDGER, ORIGINS, REJECTS, create_star, first_descriptions, new_keys, origins, rejects,
+    KEYED, LEDGER, ORIGINS, REJECTS, cleaned, create_star, first_descriptions, new_keys, origins, rejects,
 )
 from starmart.plans.warehouse import STAR_SCHEMAS, conform, default_root
 from starmart.sources.tables import read_table
@@ -71,7 +71,7 @@ def withdraw_file(raw: DataFrame, store: AppendedTables, src_file: str | None =
     copies = join_small(loaded.withColumn("key", _order_key()), ids.withColumnRenamed("order_id", "key"), ["key"],
                         "left_semi").drop("key").checkpoint()
     others = copies.where(F.col("src_file") != F.lit(src_file))
-    checked = quality.validated(others).checkpoint()
+    checked = cleaned(others)
     valid = quality.valid_rows(checked)
     changes = changed_orders(quality.clean_sales(copies), valid).checkpoint()
 
@@ -95,7 +95,7 @@ def withdraw_file(raw: DataFrame, store: AppendedTables, src_file: str | None =
     tables["dim_product"] = old["dim_product"].join(products, "product_id", "left_anti").unionByName(descriptions)
     tables = {t: conform(rows, STAR_SCHEMAS[t]) for t, rows in tables.items()}
     tables[REJECTS] = old[REJECTS].join(ids, F.coalesce(old[REJECTS].order_id, F.lit("")) == ids.order_id,
-                                        "left_anti").unionByName(rejects(checked, others))
+                                        "left_anti").unionByName(rejects(checked))
     undone = (F.col("src_file") == F.lit(src_file)) & (F.col("status") == "committed")
     tables[LEDGER] = ledger.withColumn("status", F.when(undone, "withdrawn").otherwise(F.col("status")))
 
