@@ -75,11 +75,10 @@ def load_pending(spark: SparkSession, raw: DataFrame, ledger: LoadLedger, fact_r
     fact as it stands afterwards.
     """
     fact = AppendedTables(spark, fact_root)
-    src_file = raw.select("src_pos", "src_file")
 
     def orders(rows: DataFrame, origin: str) -> DataFrame:
-        return with_amounts(quality.clean_sales(rows)).join(src_file, "src_pos").withColumn(
-            "origin", F.lit(origin)).select(*FACT_COLUMNS)
+        valid = quality.validated(rows).where(F.size("errors") == 0)
+        return with_amounts(valid).withColumn("origin", F.lit(origin)).select(*FACT_COLUMNS)
 
     if not fact.version():
         done = raw.join(arrivals.committed_files(ledger.read()), "src_file", "left_semi")
