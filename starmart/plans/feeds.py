@@ -81,13 +81,19 @@ def load_unified(spark: SparkSession, raw: DataFrame, feed_lines: DataFrame, roo
     The table, which is returned, is partitioned by ``is_valid``; rejected records also have their broken
     rules and raw values.
     """
-    both = unified_records(raw, feed.ingest_feed_lines(feed_lines).records)
-    kept = both.join(first_positions(both, "order_id", "_order").select("_order"), "_order")
-    checked = quality.check(kept.withColumn("raw", F.struct(*FIELDS)), keep=[*SOURCE, "raw"])
-    is_valid = F.size("errors") == 0
+    records = feed.ingest_feed_lines(feed_lines).records
+    # Drops come before the feed, so a feed record is kept only if no drop has its order id.
+    drop_firsts = first_positions(raw)
+    feed_firsts = first_positions(records.withColumn("at", F.struct("file_name", "line_no")), "order_id", "at")
+    key = "_dedup_key"
+    feed_firsts = feed_firsts.join(drop_firsts, feed_firsts[key].eqNullSafe(drop_firsts[key]), "left_anti")
+    both = quality.with_raw_rejects(unified_records(raw, records), SOURCE)
+    drops = both.where("source = 'drop'").join(drop_firsts.select("src_pos"), "src_pos", "left_semi")
+    feeds = both.where("source = 'feed'").join(
+        feed_firsts.select("at.*").toDF("file_name", "line"), ["file_name", "line"], "left_semi")
     store = VersionedTables(spark, root)
-    store.publish({"records": checked.withColumn("raw", F.when(~is_valid, F.col("raw")))
-                   .withColumn("line", F.col("line").cast("int")).withColumn("is_valid", is_valid)},
+    store.publish({"records": drops.unionByName(feeds).withColumn("line", F.col("line").cast("int"))
+                   .withColumn("is_valid", F.size("errors") == 0)},
                   ["records"], partition_by={"records": ["is_valid"]})
     return store.read("records").withColumn("is_valid", F.col("is_valid").cast("boolean"))
 
