@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_small
+from starmart.session import stored
 
 
 def _same(cols: Sequence[str], left: str, right: str) -> Column:
@@ -38,7 +39,7 @@ def number_changes(df: DataFrame, key: str, order: Sequence[str], attrs: Sequenc
     window partitioned by the key does the work, else the range-partitioned scan below.
     """
     order, attrs = list(order), list(attrs)
-    base = df.checkpoint(eager=True)
+    base = stored(df)
     biggest = base.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     if biggest <= max_group_rows:
         w = Window.partitionBy(key).orderBy(*order)
