@@ -22,6 +22,7 @@ from starmart.functions.parse import parse_decimal
 from starmart.functions.text import is_na_token, normalize, strip
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.sequences import running_sums
+from starmart.session import stored
 
 
 def measure_value(c: str) -> Column:
@@ -318,7 +319,8 @@ def profile_drift(raw: DataFrame, measures: Sequence[str] = MEASURES,
                                .cast("string").alias("label")) for n in names])
     counts = raw.select(F.inline(F.array(row))).select("month", F.inline(cells)).groupBy(
         "month", "column_name", F.struct("number", "label").alias("value")).agg(
-        F.count(F.lit(1)).alias("rows")).checkpoint()
+        F.count(F.lit(1)).alias("rows"))
+    counts = stored(counts)
 
     is_value = F.coalesce(F.col("value.number").isNotNull() | F.col("value.label").isNotNull(), F.lit(False))
     per_month = counts.groupBy("month", "column_name").agg(
