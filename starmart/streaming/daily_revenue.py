@@ -43,7 +43,7 @@ def start_daily_revenue(spark: SparkSession, valid_path: str, schema, out_root:
                         files_per_batch: int = 100):
     """Sum up all valid orders that are available; returns the running query, which then ends."""
     source = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(valid_path))
+              .parquet(valid_path).select("src_pos", "order_date", "sales_channel", "net_amount", "ingest_ts"))
     return (source.writeStream.foreachBatch(lambda df, i: process_batch(df, i, out_root))
             .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
 

@@ -71,12 +71,12 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
         firsts = firsts.join(seen, firsts[_KEY].eqNullSafe(seen[_KEY]), "left_anti")
     firsts = firsts.cache()
     kept = join_small(batch, firsts.select("src_pos"), ["src_pos"], "left_semi")
-    checked = quality.check(kept).cache()
-    valid = checked.where(F.size("errors") == 0).drop("errors")
+    checked = quality.with_raw_rejects(kept).cache()
+    valid = checked.where(F.size("errors") == 0).drop("errors", "raw")
     valid = valid.withColumn("net_amount", net_amount())
     valid.write.mode("overwrite").parquet(f"{paths.valid}/batch_id={batch_id}")
-    rejected = checked.where(F.size("errors") > 0).select("src_pos", "errors")
-    quarantined = join_small(batch, rejected, ["src_pos"], "inner")
+    rejected = checked.where(F.size("errors") > 0)
+    quarantined = rejected.select(*quality.SOURCE_COLUMNS, "raw.*", "errors")
     quarantined.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
     firsts.select(_KEY).write.mode("overwrite").parquet(f"{paths.seen}/batch_id={batch_id}")
     checked.unpersist()
